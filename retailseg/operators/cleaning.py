@@ -143,3 +143,55 @@ def data_quality_report(typed: DataFrame) -> DataFrame:
             F.max(F.when(valid, F.col("InvoiceDate"))) + F.expr("INTERVAL 1 DAY")
         ).alias("snapshot_date"),
     )
+
+
+def conform_legacy_lines(legacy: DataFrame, where: str = "legacy export") -> DataFrame:
+    """Map the typed legacy export to the canonical invoice-line columns and types.
+
+    Headers resolve as for any raw source ('Invoice', 'Price', 'customer_id').
+    Typed values keep their meaning: a whole-number float customer becomes a
+    long (NaN and fractions null), a float price a decimal(18,4) (NaN and
+    infinities null). Text columns are typed as the CSV extract is. No row
+    is dropped.
+    """
+    found = A.require_headers(legacy.columns, A.INVOICE_LINE_ALIASES, where)
+    types = dict(legacy.dtypes)
+
+    def numeric(name: str) -> bool:
+        return types[found[name]] in ("double", "float") or types[found[name]].startswith("decimal")
+
+    def integral(name: str) -> bool:
+        return types[found[name]] in ("bigint", "int", "smallint", "tinyint")
+
+    q = {c: quote(found[c]) for c in A.CANONICAL}
+    if integral("Quantity"):
+        qty = q["Quantity"].cast(P.MONEY)
+    elif numeric("Quantity"):
+        qty = P.double_to_money(q["Quantity"].cast("double"))
+    else:
+        qty = P.to_decimal(q["Quantity"].cast("string"))
+    if types[found["InvoiceDate"]].startswith("timestamp"):
+        date = q["InvoiceDate"].cast("timestamp_ntz")
+    else:
+        date = P.to_timestamp_ntz(q["InvoiceDate"].cast("string"))
+    price = (
+        P.double_to_money(q["UnitPrice"].cast("double"))
+        if numeric("UnitPrice") or integral("UnitPrice")
+        else P.to_decimal(q["UnitPrice"].cast("string"))
+    )
+    if numeric("CustomerID"):
+        cust = P.double_to_customer_id(q["CustomerID"].cast("double"))
+    elif integral("CustomerID"):
+        cust = q["CustomerID"].cast("bigint")
+    else:
+        cust = P.to_customer_id(q["CustomerID"].cast("string"))
+    return legacy.select(
+        P.invoice_text(q["InvoiceNo"]).alias("InvoiceNo"),
+        q["StockCode"].cast("string").alias("StockCode"),
+        q["Description"].cast("string").alias("Description"),
+        qty.alias("Quantity"),
+        date.alias("InvoiceDate"),
+        price.alias("UnitPrice"),
+        cust.alias("CustomerID"),
+        q["Country"].cast("string").alias("Country"),
+    )

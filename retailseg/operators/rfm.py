@@ -15,12 +15,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ONE_DAY = F.expr("INTERVAL 1 DAY")
+def one_day():
+    """An interval of exactly 24 hours."""
+    return F.make_dt_interval(F.lit(1))
 
 
 def snapshot_date(clean: DataFrame) -> DataFrame:
     """One row: the latest clean invoice time plus exactly 24 hours; null if none."""
-    return clean.agg((F.max("InvoiceDate") + ONE_DAY).alias("snapshot"))
+    return clean.agg((F.max("InvoiceDate") + one_day()).alias("snapshot"))
 
 
 def whole_days(start, end):
@@ -45,7 +47,7 @@ def build_rfm(clean: DataFrame) -> DataFrame:
     country text, lowest on a tie, null when all are null.
     """
     per = _per_customer(clean)
-    snap = per.select((F.max("last_purchase") + ONE_DAY).alias("s")).scalar()
+    snap = per.select((F.max("last_purchase") + one_day()).alias("s")).scalar()
     return per.select(
         "CustomerID",
         whole_days(F.col("last_purchase"), snap).alias("recency_days"),
@@ -58,7 +60,7 @@ def build_rfm(clean: DataFrame) -> DataFrame:
 def customer_recency(clean: DataFrame) -> DataFrame:
     """Last clean purchase per customer and whole days from it to the snapshot."""
     per = clean.groupBy("CustomerID").agg(F.max("InvoiceDate").alias("last_purchase"))
-    snap = per.select((F.max("last_purchase") + ONE_DAY).alias("s")).scalar()
+    snap = per.select((F.max("last_purchase") + one_day()).alias("s")).scalar()
     return per.select(
         "CustomerID",
         "last_purchase",

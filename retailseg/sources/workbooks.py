@@ -318,3 +318,29 @@ def workbook_rows_by_position(files: DataFrame, width: int = 8) -> DataFrame:
                     yield pd.DataFrame(out, columns=schema.fieldNames())
 
     return _spread(files).mapInPandas(parse, schema)
+
+
+ALIAS_SCHEMA = StructType(
+    [StructField("source", StringType()), StructField("canonical", StringType()), StructField("header", StringType())]
+)
+
+
+def _sheet_aliases(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        out = []
+        for path, content in zip(pdf["path"], pdf["content"]):
+            for sheet, rows in iter_workbook(bytes(content)):
+                names = [t for _, t in _header_texts(rows[0])]
+                found = A.resolve_headers(names, A.INVOICE_LINE_ALIASES)
+                out += [(f"{path}#{sheet}", c, found[c]) for c in A.CANONICAL]
+        if out:
+            yield pd.DataFrame(out, columns=ALIAS_SCHEMA.fieldNames())
+
+
+def workbook_header_aliases(files: DataFrame) -> DataFrame:
+    """Per non-empty sheet ('<path>#<sheet>') and canonical column, the header supplying it.
+
+    The header is null where no candidate is present; resolution runs on the
+    executors next to the workbook bytes.
+    """
+    return _spread(files).mapInPandas(_sheet_aliases, ALIAS_SCHEMA)
