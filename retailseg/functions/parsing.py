@@ -45,25 +45,26 @@ def to_timestamp_ntz(c: Column | str) -> Column:
     """Timestamp without zone from either feed layout, after trimming.
 
     Impossible calendar dates such as 2023-02-30 and any other text are null.
-    The parse is done by pattern and ``try_make_timestamp_ntz`` so the result
-    never depends on the session time zone.
+    One pattern test picks the layout; the ISO parts are fixed-width
+    substrings and the US parts one split, and ``try_make_timestamp_ntz``
+    builds the value, so the result never depends on the session time zone
+    and each row runs at most two regular expressions.
     """
     t = F.trim(_col(c))
 
-    def part(pattern: str, i: int) -> Column:
-        return F.regexp_extract(t, pattern, i).try_cast("int")
+    def sub(pos: int, n: int) -> Column:
+        return F.substring(t, pos, n).try_cast("int")
 
-    iso = F.try_make_timestamp_ntz(
-        part(_ISO_DATE, 1), part(_ISO_DATE, 2), part(_ISO_DATE, 3),
-        part(_ISO_DATE, 4), part(_ISO_DATE, 5), part(_ISO_DATE, 6),
-    )
-    us = F.try_make_timestamp_ntz(
-        part(_US_DATE, 3), part(_US_DATE, 1), part(_US_DATE, 2),
-        part(_US_DATE, 4), part(_US_DATE, 5), F.lit(0),
-    )
+    iso = F.try_make_timestamp_ntz(sub(1, 4), sub(6, 2), sub(9, 2), sub(12, 2), sub(15, 2), sub(18, 2))
+    us_parts = F.split(t, "[/ :]")
+
+    def us(i: int) -> Column:
+        return F.get(us_parts, i).try_cast("int")
+
+    us_ts = F.try_make_timestamp_ntz(us(2), us(0), us(1), us(3), us(4), F.lit(0))
     return (
         F.when(t.rlike(_ISO_DATE), iso)
-        .when(t.rlike(_US_DATE), us)
+        .when(t.rlike(_US_DATE), us_ts)
         .otherwise(F.lit(None).cast("timestamp_ntz"))
     )
 

@@ -28,6 +28,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer tasks than the cluster has cores.
+
+    Parquet splits only at row groups, so a few large files can land on a
+    handful of tasks while typing raw text is CPU-bound. Only then the rows
+    are dealt round-robin to one partition per core; a scan of many files
+    is left as it is, with no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A raw invoice-line table, spread over the cores for the typing work."""
+    return spread(read_table(spark, data_dir, name))
+
+
 def output_dir(spark: SparkSession, name: str, out_dir: str | None = None) -> str:
     """The caller's output folder, or a fresh one under the shared checkpoint folder."""
     return out_dir if out_dir else scratch_path(spark, name)
@@ -35,7 +54,7 @@ def output_dir(spark: SparkSession, name: str, out_dir: str | None = None) -> st
 
 def raw_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV extract's raw text lines (arrival time dropped)."""
-    return read_table(spark, data_dir, "invoice_lines").drop("loaded_at")
+    return read_lines(spark, data_dir, "invoice_lines").drop("loaded_at")
 
 
 def typed_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +69,7 @@ def clean_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def legacy_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The legacy export in canonical columns and types."""
-    return C.conform_legacy_lines(read_table(spark, data_dir, "legacy_lines"))
+    return C.conform_legacy_lines(read_lines(spark, data_dir, "legacy_lines"))
 
 
 def workbook_rows(spark: SparkSession, data_dir: str) -> DataFrame:
