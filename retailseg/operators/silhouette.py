@@ -30,6 +30,7 @@ SAMPLE_SIZE = 20000
 
 _PART_SCHEMA = StructType(
     [
+        StructField("model", IntegerType()),
         StructField("id", LongType()),
         StructField("own", IntegerType()),
         StructField("other", IntegerType()),
@@ -39,6 +40,12 @@ _PART_SCHEMA = StructType(
 )
 
 
+def _empty_parts() -> pd.DataFrame:
+    return pd.DataFrame(
+        {f.name: pd.Series(dtype="float64" if isinstance(f.dataType, DoubleType) else "int64") for f in _PART_SCHEMA}
+    )
+
+
 def _tile_sums(cols: Sequence[str]):
     feats = list(cols)
 
@@ -46,7 +53,7 @@ def _tile_sums(cols: Sequence[str]):
         left = pdf[pdf["side"] == 0]
         right = pdf[pdf["side"] == 1]
         if left.empty or right.empty:
-            return pd.DataFrame({f.name: pd.Series(dtype="float64" if isinstance(f.dataType, DoubleType) else "int64") for f in _PART_SCHEMA})
+            return _empty_parts()
         lx = left[feats].to_numpy(dtype=np.float64)
         rx = right[feats].to_numpy(dtype=np.float64)
         d2 = np.zeros((lx.shape[0], rx.shape[0]), dtype=np.float64)
@@ -54,21 +61,30 @@ def _tile_sums(cols: Sequence[str]):
             diff = lx[:, j][:, None] - rx[:, j][None, :]
             d2 += diff * diff
         dist = np.sqrt(d2)
-        labels, inverse = np.unique(right["cluster"].to_numpy(), return_inverse=True)
-        onehot = np.zeros((rx.shape[0], labels.shape[0]), dtype=np.float64)
-        onehot[np.arange(rx.shape[0]), inverse] = 1.0
-        sums = dist @ onehot
-        counts = onehot.sum(axis=0).astype(np.int64)
-        nl, nc = sums.shape
-        return pd.DataFrame(
-            {
-                "id": np.repeat(left["id"].to_numpy(dtype=np.int64), nc),
-                "own": np.repeat(left["cluster"].to_numpy(dtype=np.int64), nc).astype(np.int32),
-                "other": np.tile(labels.astype(np.int32), nl),
-                "dist_sum": sums.reshape(-1),
-                "cnt": np.tile(counts, nl),
-            }
-        )
+        llabs = np.stack(left["labs"].to_numpy())
+        rlabs = np.stack(right["labs"].to_numpy())
+        ids = left["id"].to_numpy(dtype=np.int64)
+        out = []
+        for model in range(rlabs.shape[1]):
+            labels, inverse = np.unique(rlabs[:, model], return_inverse=True)
+            onehot = np.zeros((rx.shape[0], labels.shape[0]), dtype=np.float64)
+            onehot[np.arange(rx.shape[0]), inverse] = 1.0
+            sums = dist @ onehot
+            counts = onehot.sum(axis=0).astype(np.int64)
+            nl, nc = sums.shape
+            out.append(
+                pd.DataFrame(
+                    {
+                        "model": np.full(nl * nc, model, dtype=np.int32),
+                        "id": np.repeat(ids, nc),
+                        "own": np.repeat(llabs[:, model].astype(np.int32), nc),
+                        "other": np.tile(labels.astype(np.int32), nl),
+                        "dist_sum": sums.reshape(-1),
+                        "cnt": np.tile(counts, nl),
+                    }
+                )
+            )
+        return pd.concat(out, ignore_index=True)
 
     return run
 
@@ -85,16 +101,19 @@ def point_silhouettes(
     left_count: int | None = None,
     right_count: int | None = None,
 ) -> DataFrame:
-    """Silhouette value of every ``left`` point against the clusters of ``right``.
+    """Silhouette value of every ``left`` point against the clusters of ``right``, per labelling.
 
-    Both tables have ``id`` (long), ``cluster`` (int) and the feature columns;
-    each left point must also be a right point. Output: id, cluster, a, b, s.
+    Both tables have ``id`` (long), ``labs`` (array of int: the point's
+    cluster under each labelling, same length everywhere) and the feature
+    columns; each left point must also be a right point. Distances of a tile
+    are computed once and serve every labelling. Output: model (index into
+    ``labs``), id, cluster, a, b, s.
     """
     nl = left_count if left_count is not None else left.count()
     nr = right_count if right_count is not None else right.count()
     bl = max(1, math.ceil(nl / tile_rows))
     br = max(1, math.ceil(nr / tile_rows))
-    keep = ["id", "cluster", *cols]
+    keep = ["id", "labs", *cols]
     lrows = (
         _blocked(left.select(*keep), bl, 7)
         .withColumn("tr", F.explode(F.sequence(F.lit(0), F.lit(br - 1))))
@@ -106,26 +125,53 @@ def point_silhouettes(
         .select("tl", F.col("blk").alias("tr"), F.lit(1).alias("side"), *keep)
     )
     parts = lrows.unionByName(rrows).groupBy("tl", "tr").applyInPandas(_tile_sums(cols), _PART_SCHEMA)
-    per = parts.groupBy("id", "own", "other").agg(F.sum("dist_sum").alias("s"), F.sum("cnt").alias("n"))
+    per = parts.groupBy("model", "id", "own", "other").agg(F.sum("dist_sum").alias("s"), F.sum("cnt").alias("n"))
     own = F.col("other") == F.col("own")
-    agg = per.groupBy("id", "own").agg(
+    agg = per.groupBy("model", "id", "own").agg(
         F.max(F.when(own, F.col("s"))).alias("own_sum"),
         F.max(F.when(own, F.col("n"))).alias("own_n"),
         F.min(F.when(~own, F.col("s") / F.col("n"))).alias("b"),
     )
     a = F.when(F.col("own_n") > 1, F.col("own_sum") / (F.col("own_n") - 1))
-    out = agg.select(F.col("id"), F.col("own").alias("cluster"), a.alias("a"), F.col("b"), F.col("own_n"))
+    out = agg.select("model", "id", F.col("own").alias("cluster"), a.alias("a"), F.col("b"), F.col("own_n"))
     m = F.greatest("a", "b")
     s = (
         F.when((F.col("own_n") <= 1) | F.col("b").isNull(), F.lit(0.0))
         .when(m == 0, F.lit(0.0))
         .otherwise((F.col("b") - F.col("a")) / m)
     )
-    return out.select("id", "cluster", "a", "b", s.alias("s"))
+    return out.select("model", "id", "cluster", "a", "b", s.alias("s"))
 
 
-def _prepare(clustered: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
-    return clustered.select(F.col(key).cast("long").alias("id"), F.col("cluster").cast("int"), *cols)
+def _prepare(clustered: DataFrame, key: str, cols: Sequence[str], label_cols: Sequence[str] = ("cluster",)) -> DataFrame:
+    return clustered.select(
+        F.col(key).cast("long").alias("id"), F.array(*[F.col(c).cast("int") for c in label_cols]).alias("labs"), *cols
+    )
+
+
+def silhouette_many(
+    clustered: DataFrame,
+    label_cols: Sequence[str],
+    key: str = "CustomerID",
+    cols: Sequence[str] = Z_COLUMNS,
+    tile_rows: int = DEFAULT_TILE_ROWS,
+) -> list[float | None]:
+    """Exact mean silhouette of each labelling in ``label_cols``, from one tiled pass.
+
+    A labelling with fewer than two clusters, or one cluster per point, has
+    no silhouette (None).
+    """
+    points = _prepare(clustered, key, cols, label_cols)
+    meta = clustered.agg(
+        F.count(F.lit(1)).alias("n"), *[F.count_distinct(c).alias(f"c{i}") for i, c in enumerate(label_cols)]
+    ).first()
+    n = int(meta["n"])
+    defined = [2 <= int(meta[f"c{i}"]) < n for i in range(len(label_cols))]
+    if not any(defined):
+        return [None] * len(label_cols)
+    vals = point_silhouettes(points, points, cols, tile_rows, n, n)
+    means = {r["model"]: r["sil"] for r in vals.groupBy("model").agg(F.avg("s").alias("sil")).collect()}
+    return [float(means[i]) if defined[i] and means.get(i) is not None else None for i in range(len(label_cols))]
 
 
 def silhouette_score(
@@ -136,7 +182,7 @@ def silhouette_score(
     Null when there are fewer than two clusters or every point is its own cluster.
     """
     points = _prepare(clustered, key, cols)
-    meta = points.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("cluster").alias("c")).first()
+    meta = clustered.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("cluster").alias("c")).first()
     n, c = int(meta["n"]), int(meta["c"])
     spark = clustered.sparkSession
     if c < 2 or c >= n:
@@ -167,7 +213,7 @@ def silhouette_sampled(
     exact score is returned. One row: silhouette, sampled, customers.
     """
     points = _prepare(clustered, key, cols)
-    meta = points.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("cluster").alias("c")).first()
+    meta = clustered.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("cluster").alias("c")).first()
     n, c = int(meta["n"]), int(meta["c"])
     spark = clustered.sparkSession
     schema = "silhouette double, sampled boolean, customers bigint"

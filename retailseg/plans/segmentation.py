@@ -80,24 +80,45 @@ def _fit(points: DataFrame, k: int, method: str, seed: int, n_init: int) -> tupl
     return assigned, cents
 
 
+def fit_all_k(
+    points: DataFrame, ks=K_RANGE, method: str = "deterministic", seed: int = 42, n_init: int = 10
+) -> dict[int, KM.Centroids]:
+    """Centroids at every k, all models advancing in the same passes."""
+    if method == "deterministic":
+        return KM.deterministic_many(points, ks)
+    return {k: fit.centroids for k, fit in KM.fit_many(points, ks, seed=seed, n_init=n_init).items()}
+
+
+def labelled_by_k(points: DataFrame, fits: dict[int, KM.Centroids]) -> DataFrame:
+    """The points with one cluster column ``cluster_k`` per fitted k (narrow projection)."""
+    cols = [KM.nearest_centroid(c)["cluster"].cast("int").alias(f"cluster_{k}") for k, c in fits.items()]
+    return points.select("*", *cols)
+
+
 def segment(
     rfm: DataFrame,
     k: int = 4,
-    method: str = "mllib",
+    method: str = "seeded",
     seed: int = 42,
     n_init: int = 10,
     fm_only: bool = False,
     naming: str = "ranks",
     features: Features | None = None,
+    centroids: KM.Centroids | None = None,
 ) -> Segmentation:
     """Cluster the customers and name the clusters.
 
-    ``method`` is 'mllib' (lowest cost of ``n_init`` seeded fits) or
+    ``method`` is 'seeded' (lowest cost of ``n_init`` seeded fits) or
     'deterministic' (band start, ten mean-update steps). ``naming`` is
     'ranks' (median ranks, four names) or 'score' (five score tiers).
+    Given ``centroids`` (an earlier fit), customers are only assigned.
     """
     feats = features or scaled_features(rfm, fm_only)
-    assigned, cents = _fit(feats.points, k, method, seed, n_init)
+    if centroids is None:
+        assigned, cents = _fit(feats.points, k, method, seed, n_init)
+    else:
+        cents = list(centroids)
+        assigned = KM.assign(feats.points, cents)
     assigned = KM.materialize(assigned)
     labels = rfm.join(assigned.select("CustomerID", "cluster"), "CustomerID")
     if naming == "score":
@@ -114,13 +135,16 @@ def with_silhouette(seg: Segmentation) -> Segmentation:
     return seg
 
 
+def score_fits(points: DataFrame, fits: dict[int, KM.Centroids]) -> list[tuple[int, float | None]]:
+    """Exact silhouette of every fit, all labellings scored in one tiled pass."""
+    labelled = KM.materialize(labelled_by_k(points, fits))
+    scores = SL.silhouette_many(labelled, [f"cluster_{k}" for k in fits])
+    return list(zip(fits, scores))
+
+
 def sweep_k(points: DataFrame, ks=K_RANGE, method: str = "deterministic", seed: int = 42, n_init: int = 10) -> list[tuple[int, float | None]]:
     """Exact silhouette of the fit at every k."""
-    out = []
-    for k in ks:
-        assigned, _ = _fit(points, k, method, seed, n_init)
-        out.append((k, SL.silhouette_value(assigned)))
-    return out
+    return score_fits(points, fit_all_k(points, ks, method, seed, n_init))
 
 
 def choose_k(scores: list[tuple[int, float | None]]) -> int | None:
@@ -319,18 +343,16 @@ def segment_customers(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def _auto_k(rfm: DataFrame, fm_only: bool, naming: str, fallback: bool) -> tuple[Segmentation, list]:
     feats = scaled_features(rfm, fm_only)
-    fits = {}
-    scores = []
-    for k in K_RANGE:
-        seg = with_silhouette(segment(rfm, k, features=feats, naming=naming))
-        fits[k] = seg
-        scores.append((k, seg.silhouette))
+    fits = fit_all_k(feats.points, K_RANGE, method="seeded")
+    scores = score_fits(feats.points, fits)
     k = choose_k(scores)
     if k is None:
         if not fallback:
             raise ValueError("no number of clusters has a silhouette")
         k = FALLBACK_K
-    return fits[k], scores
+    seg = segment(rfm, k, features=feats, naming=naming, centroids=fits[k])
+    seg.silhouette = dict(scores)[k]
+    return seg, scores
 
 
 def segment_customers_auto_k(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

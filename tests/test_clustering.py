@@ -59,7 +59,7 @@ def test_deterministic_kmeans_matches_numpy(spark):
 
 def test_fit_kmeans_laws(spark):
     df, x = points(spark, n=200, seed=5)
-    assigned, cents, cost = KM.fit_kmeans(df, k=4, seed=42, n_init=3, parallel=3)
+    assigned, cents, cost = KM.fit_kmeans(df, k=4, seed=42, n_init=3)
     lab = np.array([r["cluster"] for r in assigned.orderBy("CustomerID").collect()])
     c = np.array(cents)
     assert sorted(set(lab)) == [0, 1, 2, 3]
@@ -68,7 +68,6 @@ def test_fit_kmeans_laws(spark):
     d = ((x[:, None, :] - c[None, :, :]) ** 2).sum(-1)
     assert (d[np.arange(len(x)), lab] <= d.min(1) + 1e-9).all()
     assert cost == pytest.approx(d.min(1).sum(), rel=1e-9)
-    _, _, det_cost = KM.fit_kmeans(df, k=4, seed=42, n_init=1, parallel=1)
     _, det_cents = KM.deterministic_kmeans(df, 4)
     assert cost <= KM.clustering_cost(KM.assign(df, det_cents)) * 1.02
 
