@@ -163,9 +163,12 @@ def write_table(df: DataFrame, path: str) -> None:
 def read_table_text(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV folder written by :func:`write_table` back as text columns.
 
-    Only unquoted empty fields are null, so texts such as 'NA' survive.
+    Only unquoted empty fields are null, so texts such as 'NA' survive and a
+    quoted empty pair reads back as an empty text. The parser reports an
+    unquoted empty field as its null marker; a NUL marker keeps that apart
+    from the quoted empty text.
     """
-    return csv_reader(spark).csv(path)
+    return csv_reader(spark).option("nullValue", "\u0000").option("emptyValue", "").csv(path)
 
 
 def write_parquet(df: DataFrame, path: str) -> None:
