@@ -27,7 +27,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    BinaryType, DecimalType, LongType, StringType, StructField, StructType, TimestampNTZType, TimestampType,
+)
 
 from retailseg.operators import cleaning as C
 from retailseg.operators import dashboard as D
@@ -92,15 +94,24 @@ def clean_transactions_stream(
 
 # -- customer RFM ------------------------------------------------------------------------------
 
-PARTIAL_SCHEMA = StructType.fromDDL(
-    "CustomerID bigint, InvoiceNo string, Country string, last_purchase timestamp_ntz, "
-    "spend decimal(38,8), lines bigint"
-)
-CUSTOMER_STATE_SCHEMA = StructType.fromDDL(
-    "CustomerID bigint, last_purchase timestamp_ntz, frequency_invoices bigint, "
-    "monetary_value decimal(38,8), country string"
-)
-VERSION_SCHEMA = StructType.fromDDL("version bigint")
+PARTIAL_SCHEMA = StructType([
+    StructField("CustomerID", LongType()),
+    StructField("InvoiceNo", StringType()),
+    StructField("Country", StringType()),
+    StructField("last_purchase", TimestampNTZType()),
+    StructField("spend", DecimalType(38, 8)),
+    StructField("lines", LongType()),
+])
+CUSTOMER_STATE_SCHEMA = StructType([
+    StructField("CustomerID", LongType()),
+    StructField("last_purchase", TimestampNTZType()),
+    StructField("frequency_invoices", LongType()),
+    StructField("monetary_value", DecimalType(38, 8)),
+    StructField("country", StringType()),
+])
+VERSION_SCHEMA = StructType([
+    StructField("version", LongType()),
+])
 
 
 def rfm_partials(clean: DataFrame) -> DataFrame:
@@ -186,11 +197,19 @@ def rfm_stream(lines: DataFrame, state_dir: str, checkpoint: str, available_now:
 
 # -- data quality ------------------------------------------------------------------------------
 
-QUALITY_PARTIAL_SCHEMA = StructType.fromDDL(
-    "raw_rows bigint, missing_invoice_date bigint, missing_customer bigint, missing_unit_price bigint, "
-    "missing_quantity bigint, cancellations bigint, clean_rows bigint, last_clean timestamp_ntz"
-)
-ID_SCHEMA = StructType.fromDDL("CustomerID bigint")
+QUALITY_PARTIAL_SCHEMA = StructType([
+    StructField("raw_rows", LongType()),
+    StructField("missing_invoice_date", LongType()),
+    StructField("missing_customer", LongType()),
+    StructField("missing_unit_price", LongType()),
+    StructField("missing_quantity", LongType()),
+    StructField("cancellations", LongType()),
+    StructField("clean_rows", LongType()),
+    StructField("last_clean", TimestampNTZType()),
+])
+ID_SCHEMA = StructType([
+    StructField("CustomerID", LongType()),
+])
 ADDITIVE = ("raw_rows", "missing_invoice_date", "missing_customer", "missing_unit_price",
             "missing_quantity", "cancellations", "clean_rows")
 
@@ -261,13 +280,26 @@ def monthly_revenue_stream(
 
 # -- workbooks ---------------------------------------------------------------------------------
 
-QUARANTINE_SCHEMA = StructType.fromDDL("path string, error string")
+QUARANTINE_SCHEMA = StructType([
+    StructField("path", StringType()),
+    StructField("error", StringType()),
+])
+
+
+# The fixed schema of Spark's binaryFile source; a streaming file source must be given it.
+BINARY_FILE_SCHEMA = StructType([
+    StructField("path", StringType()),
+    StructField("modificationTime", TimestampType()),
+    StructField("length", LongType()),
+    StructField("content", BinaryType()),
+])
 
 
 def workbook_file_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
     """Workbook files of a landing folder as a stream, oldest first."""
     return (
         spark.readStream.format("binaryFile")
+        .schema(BINARY_FILE_SCHEMA)
         .option("pathGlobFilter", "*.xlsx")
         .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", "false")
