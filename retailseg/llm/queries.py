@@ -9,9 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailseg.llm import packing
+from retailseg.llm import language_id, packing, quality, url_rules, vector_search
 from retailseg.llm.common import read_table
 
+URL_RULES = [
+    ("allow", "org", "/"),
+    ("block", "example.org", "/es/"),
+    ("block", "example.org", "/en/1"),
+    ("allow", "com", "/fr/"),
+    ("block", "com", "/de/"),
+]
+
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the packed training sequences."""
@@ -19,3 +27,27 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every web page's host, path, deciding rule and verdict under the house rules for sources."""
+    rules = spark.createDataFrame(URL_RULES, "verdict string, host string, path string")
+    judged = url_rules.judge_urls(read_table(spark, data_dir, "pages"), rules)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 best matches among all embeddings for every twentieth one."""
+    return vector_search.top_k(read_table(spark, data_dir, "embeddings"), "vec_id % 20 = 0")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule counts and the keep-or-drop verdict of every document."""
+    return quality.judge_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document, learned from four fifths of the labelled ones."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", held_out)
+    model = language_id.fit(docs.where("not held_out"))
+    return language_id.identify(docs.select("doc_id", "held_out", "text"), model).drop("text")
