@@ -11,6 +11,11 @@ from pyspark.sql import functions as F
 
 from retailseg.llm import language_id, packing, quality, url_rules, vector_search
 from retailseg.llm.common import read_table
+from retailseg.llm.near_duplicates import near_duplicate_classes
+from retailseg.llm.surrogates import replace_personal_data
+
+# Not a secret: a release that must resist guessing passes a key of its own.
+SURROGATE_KEY = "documents"
 
 URL_RULES = [
     ("allow", "org", "/"),
@@ -51,3 +56,14 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").withColumn("held_out", held_out)
     model = language_id.fit(docs.where("not held_out"))
     return language_id.identify(docs.select("doc_id", "held_out", "text"), model).drop("text")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near-duplicate texts that each document belongs to."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
+def documents_without_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text with personal data replaced by surrogates."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return replace_personal_data(docs, SURROGATE_KEY)
