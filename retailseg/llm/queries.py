@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from retailseg.llm import language_id, packing, quality, url_rules, vector_search
 from retailseg.llm.common import read_table
 from retailseg.llm.near_duplicates import near_duplicate_classes
+from retailseg.llm.repeated_spans import remove_repeats
 from retailseg.llm.surrogates import replace_personal_data
 
 # Not a secret: a release that must resist guessing passes a key of its own.
@@ -67,3 +68,9 @@ def documents_without_personal_data(spark: SparkSession, data_dir: str) -> DataF
     """Every document's text with personal data replaced by surrogates."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return replace_personal_data(docs, SURROGATE_KEY)
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats earlier documents, and a digest of the rest."""
+    kept = remove_repeats(read_table(spark, data_dir, "documents"))
+    return kept.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
