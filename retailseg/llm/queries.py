@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from retailseg.llm import language_id, packing, quality, url_rules, vector_search
 from retailseg.llm.common import read_table
+from retailseg.llm.language_model import score_texts
 from retailseg.llm.near_duplicates import near_duplicate_classes
 from retailseg.llm.repeated_spans import remove_repeats
 from retailseg.llm.surrogates import replace_personal_data
@@ -74,3 +75,11 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats earlier documents, and a digest of the rest."""
     kept = remove_repeats(read_table(spark, data_dir, "documents"))
     return kept.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under models learned from nine tenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    docs = read_table(spark, data_dir, "documents")
+    scored = score_texts(docs, "crc32(cast(cast(doc_id as string) as binary)) % 10 != 0")
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
