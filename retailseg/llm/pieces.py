@@ -67,12 +67,10 @@ def forward(lattice: Lattice, probs: np.ndarray) -> np.ndarray:
     return alpha
 
 
-def expected_counts(lattice: Lattice, probs: np.ndarray, weight: np.ndarray) -> np.ndarray:
-    """How often each piece occurs, averaged over all segmentations; `weight` counts each word per column."""
-    alpha = forward(lattice, probs)
-    beta = np.zeros_like(alpha)
-    every = np.arange(lattice.words)
-    beta[every, lattice.last] = weight / alpha[every, lattice.last]
+def backward(lattice: Lattice, probs: np.ndarray, at_end: np.ndarray) -> np.ndarray:
+    """Probability of all segmentations from each position on, times the value that a word has at its end."""
+    beta = np.zeros((lattice.words, lattice.width + 1, probs.shape[1]))
+    beta[np.arange(lattice.words), lattice.last] = at_end
     order = np.lexsort((lattice.word, -lattice.start))
     word, start, end, piece = (x[order] for x in (lattice.word, lattice.start, lattice.end, lattice.piece))
     bounds = np.searchsorted(-start, np.arange(-lattice.width + 1, 2))
@@ -82,5 +80,12 @@ def expected_counts(lattice: Lattice, probs: np.ndarray, weight: np.ndarray) ->
         if len(first):
             out = beta[word[at], end[at]] * probs[piece[at]]
             beta[word[at][first], lattice.width - 1 - t] += np.add.reduceat(out, first, axis=0)
-    use = alpha[word, start] * probs[piece] * beta[word, end]
-    return np.stack([np.bincount(piece % len(probs), weights=u, minlength=len(probs)) for u in use.T], axis=1)
+    return beta
+
+
+def expected_counts(lattice: Lattice, probs: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """How often each piece occurs, averaged over all segmentations; `weight` counts each word per column."""
+    alpha = forward(lattice, probs)
+    beta = backward(lattice, probs, weight / alpha[np.arange(lattice.words), lattice.last])
+    use = alpha[lattice.word, lattice.start] * probs[lattice.piece] * beta[lattice.word, lattice.end]
+    return np.stack([np.bincount(lattice.piece % len(probs), weights=u, minlength=len(probs)) for u in use.T], axis=1)

@@ -14,6 +14,7 @@ from retailseg.llm.common import read_table
 from retailseg.llm.language_model import score_texts
 from retailseg.llm.near_duplicates import near_duplicate_classes
 from retailseg.llm.repeated_spans import remove_repeats
+from retailseg.llm.sampled_encoding import sample_encodings
 from retailseg.llm.surrogates import replace_personal_data
 
 # Not a secret: a release that must resist guessing passes a key of its own.
@@ -83,3 +84,8 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     scored = score_texts(docs, "crc32(cast(cast(doc_id as string) as binary)) % 10 != 0")
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def sampled_document_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two distinct random tokenisations of every document, for subword regularisation."""
+    return sample_encodings(read_table(spark, data_dir, "documents"))
