@@ -128,3 +128,50 @@ def find_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     end = np.flatnonzero(inside & before_gap) + 1
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(np.searchsorted(start, offsets)))
     return Words(start, end, text, span_hashes(prefix_hashes(data), start, end))
+
+
+class HashTable:
+    """Numbers 0, 1, 2, ... for 64-bit hashes in the order they were added, looked up many at a time."""
+
+    def __init__(self, most: int):
+        self.most, self.bits = most, max(4, (2 * most).bit_length())
+        self.clear()
+
+    def clear(self) -> None:
+        self.count = 0
+        self.hashes = np.zeros(1 << self.bits, dtype=np.uint64)
+        self.numbers = np.full(1 << self.bits, -1, dtype=np.int32)
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The number of each hash, -1 for unknown ones."""
+        slot = (hashes >> U64(64 - self.bits)).astype(np.int64)
+        found = self.numbers[slot]
+        left = np.flatnonzero((self.hashes[slot] != hashes) & (found >= 0))
+        found[left] = -1
+        slot = slot[left]
+        while len(left):
+            slot = (slot + 1) & ((1 << self.bits) - 1)
+            number = self.numbers[slot]
+            same = self.hashes[slot] == hashes[left]
+            found[left[same]] = number[same]
+            on = ~same & (number >= 0)
+            left, slot = left[on], slot[on]
+        return found
+
+    def add(self, hashes: np.ndarray) -> None:
+        """Add distinct hashes that are not in the table; keep `count` within `most`."""
+        number = np.arange(self.count, self.count + len(hashes), dtype=np.int32)
+        self.count += len(hashes)
+        slot = (hashes >> U64(64 - self.bits)).astype(np.int64)
+        while len(hashes):
+            free = np.flatnonzero(self.numbers[slot] < 0)
+            self.numbers[slot[free]] = number[free]
+            own = self.numbers[slot] == number
+            self.hashes[slot[own]] = hashes[own]
+            hashes, number, slot = hashes[~own], number[~own], (slot[~own] + 1) & ((1 << self.bits) - 1)
+
+
+def gather_runs(values: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The runs values[start : start + size], one after the other."""
+    ends = np.cumsum(size)
+    return values[np.arange(ends[-1] if len(ends) else 0) + np.repeat(start - ends + size, size)]

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,14 +19,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailseg.llm.common import store
+from retailseg.llm.common import HashTable, Words, find_words, gather_runs, store, text_chunks
 
 SEQUENCE_TOKENS = 2048
 OPEN_SEQUENCES = 16
 PARTITIONS_PER_MERGE = 8
 END_OF_TEXT = 1
-CACHED_WORDS = 400_000
-SLICE_CHARS = 1 << 20
+CACHED_WORDS = 2_000_000
 
 PIECE_FIELDS = [
     ("start", pa.int64()),
@@ -39,11 +39,11 @@ PIECE_SQL = "start long, length long, doc_tokens long, sequence_id long, offset
 
 
 class WordTokenizer:
-    """Token ids of texts as little-endian 32-bit integers, looked up word by word.
+    """Token ids of texts, looked up word by word.
 
     The vocabulary's pre-tokeniser never joins characters across white space,
     so the ids of a text are the ids of its words in order. Words repeat, hence
-    the table; it is emptied when it reaches `CACHED_WORDS`.
+    the table; it is emptied when it holds `CACHED_WORDS`.
     """
 
     def __init__(self, path: str):
@@ -51,33 +51,44 @@ class WordTokenizer:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {"": b""}
-
-    def encode(self, text: str) -> bytes:
-        return b"".join(self._slice(part) for part in _slices(text))
-
-    def _slice(self, text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
-        new = list(set(words).difference(self.known))
-        if new:
-            if len(self.known) > CACHED_WORDS:
-                self.known = {"": b""}
-                new = list(set(words) - {""})
-            coded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(new, coded, strict=True))
-        return b"".join(map(self.known.__getitem__, words))
-
-
-def _slices(text: str) -> Iterator[str]:
-    """A very long text in slices that end at a blank, to bound the word list."""
-    start = 0
-    while len(text) - start > SLICE_CHARS:
-        cut = text.find(" ", start + SLICE_CHARS)
-        if cut < 0:
-            break
-        yield text[start:cut]
-        start = cut
-    yield text[start:] if start else text
+        self.known = HashTable(CACHED_WORDS)
+        self._clear()
+
+    def _clear(self) -> None:
+        self.known.clear()
+        self.start, self.size = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+        self.ids = np.zeros(0, dtype="<u4")
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> list[bytes]:
+        """Little-endian 32-bit ids of each text of a chunk."""
+        words = find_words(data, offsets)
+        number = self.known.find(words.hash)
+        if (number < 0).any():
+            new = np.flatnonzero(number < 0)
+            new = new[np.unique(words.hash[new], return_index=True)[1]]
+            if self.known.count + len(new) > CACHED_WORDS:
+                self._clear()
+                new = np.unique(words.hash, return_index=True)[1]
+            self._add(data, words, new)
+            number = self.known.find(words.hash)
+        size = self.size[number]
+        ids = gather_runs(self.ids, self.start[number], size)
+        ends = 4 * np.concatenate([[0], np.cumsum(size)])[np.searchsorted(words.start, offsets)]
+        coded = ids.tobytes()
+        return [coded[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)]
+
+    def _add(self, data: np.ndarray, words: Words, new: np.ndarray) -> None:
+        text = data.tobytes()
+        spans = zip(words.start[new].tolist(), words.end[new].tolist(), strict=True)
+        coded = self.tokenizer.encode_batch_fast([text[a:b].decode("utf-8", "replace") for a, b in spans], add_special_tokens=False)
+        ids = [e.ids for e in coded]
+        size = np.array([len(i) for i in ids], dtype=np.int64)
+        self.start = np.concatenate([self.start, len(self.ids) + np.cumsum(size) - size])
+        self.size = np.concatenate([self.size, size])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), dtype="<u4", count=int(size.sum()))])
+        if self.known.count + len(new) > self.known.most:
+            self.known = HashTable(self.known.count + len(new))
+        self.known.add(words.hash[new])
 
 
 class SequencePacker:
@@ -184,12 +195,11 @@ def pack_texts(
         for batch in batches:
             key_type = batch.schema.field(0).type
             keys = batch.column(0).to_pylist()
-            for i, row_key in enumerate(keys):
-                ids = tokenizer.encode(batch.column(1)[i].as_py() or "") + end
-                packer.add(row_key, ids, 0, len(ids) // 4)
-                if len(packer.closed) >= 2000:
-                    yield out(packer.closed, False)
-                    packer.closed = []
+            for first, data, offsets in text_chunks(batch.column(1)):
+                for row, ids in enumerate(tokenizer.encode(data, offsets), first):
+                    packer.add(keys[row], ids + end, 0, len(ids) // 4 + 1)
+                yield out(packer.closed, False)
+                packer.closed = []
         if key_type is not None:
             yield out(packer.closed, False)
             left = [(k, s, len(i) // 4, t, 0, 0, i) for _, pieces in packer.open for k, s, t, i in pieces]
