@@ -100,6 +100,15 @@ def prefix_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return sums, down
 
 
+def code_hashes(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Like :func:`prefix_hashes`, for spans of characters instead of bytes."""
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype="<u4").astype(np.uint64)
+    up, down = _power_table(len(codes) + 1)
+    sums = np.zeros(len(codes) + 1, dtype=np.uint64)
+    np.cumsum(mix(codes + U64(1)) * up[: len(codes)], out=sums[1:])
+    return sums, down
+
+
 def span_hashes(hashes: tuple[np.ndarray, np.ndarray], start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """64-bit hashes of the byte spans [start, end); equal bytes give equal hashes."""
     sums, down = hashes

@@ -18,14 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailseg.llm.common import find_words, store, text_chunks
-from retailseg.llm.pieces import LONGEST_WORD, WORD_START, build_lattice, expected_counts, forward, load_pieces
+from retailseg.llm.common import HashTable, find_words, store, text_chunks
+from retailseg.llm.pieces import LONGEST_WORD, WORD_START, PieceTable, build_lattice, expected_counts, forward, load_pieces
 
 SAMPLE_PER_LANGUAGE = 2_000
 ITERATIONS = 3
 BACKGROUND_PIECES = 500.0
 UNKNOWN_CHARACTER = 1e-7
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_500_000
 UNDETERMINED = "und"
 
 
@@ -80,12 +80,11 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", vocabulary:
         current = probs
 
         def expect(batches: Iterator[pa.RecordBatch], probs: np.ndarray = current) -> Iterator[pa.RecordBatch]:
-            pieces = load_pieces(path)
-            longest = max(map(len, pieces))
+            pieces = PieceTable(load_pieces(path))
             total = np.zeros_like(probs)
             for batch in batches:
                 weight = np.stack([c.to_numpy(zero_copy_only=False) for c in batch.columns[1:]], axis=1).astype(float)
-                total += expected_counts(build_lattice(batch.column(0).to_pylist(), pieces, longest), probs, weight)
+                total += expected_counts(build_lattice(batch.column(0).to_pylist(), pieces), probs, weight)
             piece, language = np.nonzero(total)
             columns = [pa.array(piece), pa.array(language), pa.array(total[piece, language])]
             yield pa.RecordBatch.from_arrays(columns, ["piece", "language", "n"])
@@ -105,37 +104,40 @@ class _WordScores:
     """Log probability of words in each language, kept by word hash."""
 
     def __init__(self, model: LanguageModel):
-        self.model, self.pieces = model, load_pieces(model.vocabulary)
-        self.longest = max(map(len, self.pieces))
-        self.row: dict[int, int] = {}
-        self.scores = np.zeros((0, len(model.languages)))
+        self.model, self.pieces = model, PieceTable(load_pieces(model.vocabulary))
+        self.known = HashTable(CACHED_WORDS)
+        self.scores = np.zeros((CACHED_WORDS, len(model.languages)), dtype=np.float32)
 
     def _score(self, words: list[str]) -> np.ndarray:
         parts = [_parts(w) for w in words]
         flat = [p for ps in parts for p in ps]
-        lattice = build_lattice(flat, self.pieces, self.longest)
+        lattice = build_lattice(flat, self.pieces)
         logs = np.log(forward(lattice, self.model.probs)[np.arange(len(flat)), lattice.last])
         return np.add.reduceat(logs, np.cumsum([0, *(len(p) for p in parts[:-1])]), axis=0)
 
     def of_texts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Summed log probabilities, texts x languages."""
         words = find_words(data, offsets)
-        hashes, first, inverse = np.unique(words.hash, return_index=True, return_inverse=True)
-        if len(self.row) > CACHED_WORDS:
-            self.row, self.scores = {}, self.scores[:0]
-        keys = hashes.tolist()
-        new = [i for i, h in enumerate(keys) if h not in self.row]
-        blocks = [self.scores]
-        for at in range(0, len(new), 4096):
-            some = new[at : at + 4096]
-            spans = zip(words.start[first[some]].tolist(), words.end[first[some]].tolist(), strict=True)
-            blocks.append(self._score([data[a:b].tobytes().decode("utf-8", "replace") for a, b in spans]))
-        self.row.update((keys[i], len(self.scores) + n) for n, i in enumerate(new))
-        self.scores = np.concatenate(blocks)
-        rows = np.array([self.row[h] for h in keys], dtype=np.int64)
-        scores = self.scores[rows][inverse]
+        number = self.known.find(words.hash)
+        new = np.flatnonzero(number < 0)
+        new = new[np.unique(words.hash[new], return_index=True)[1]]
+        if self.known.count + len(new) > len(self.scores):
+            self.known.clear()
+            new = np.unique(words.hash, return_index=True)[1]
+            if len(new) > len(self.scores):
+                self.known = HashTable(len(new))
+                self.scores = np.zeros((len(new), self.scores.shape[1]), dtype=np.float32)
+        if len(new):
+            text = data.tobytes()
+            for at in range(0, len(new), 4096):
+                some = new[at : at + 4096]
+                spans = zip(words.start[some].tolist(), words.end[some].tolist(), strict=True)
+                row = self.known.count
+                self.scores[row : row + len(some)] = self._score([text[a:b].decode("utf-8", "replace") for a, b in spans])
+                self.known.add(words.hash[some])
+            number = self.known.find(words.hash)
         n = len(offsets) - 1
-        return np.stack([np.bincount(words.text, weights=s, minlength=n) for s in scores.T], axis=1)
+        return np.stack([np.bincount(words.text, weights=s[number], minlength=n) for s in self.scores.T], axis=1)
 
 
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:

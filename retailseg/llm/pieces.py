@@ -6,6 +6,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from retailseg.llm.common import HashTable, code_hashes, span_hashes
+
 WORD_START = "▁"
 LONGEST_WORD = 48
 
@@ -20,6 +22,17 @@ def load_pieces(path: str) -> dict[str, int]:
     return {t: n for n, t in enumerate(texts)}
 
 
+class PieceTable:
+    """Finds the number of the piece that a span of characters is."""
+
+    def __init__(self, pieces: dict[str, int]):
+        self.longest = max(map(len, pieces), default=1)
+        self.table = HashTable(len(pieces) + 1)
+        size = np.array([len(p) for p in pieces], dtype=np.int64)
+        end = np.cumsum(size)
+        self.table.add(span_hashes(code_hashes("".join(pieces)), end - size, end))
+
+
 class Lattice(NamedTuple):
     """Edges of many words' lattices, ordered by end position and word."""
 
@@ -32,21 +45,25 @@ class Lattice(NamedTuple):
     last: np.ndarray
 
 
-def build_lattice(words: list[str], pieces: dict[str, int], longest: int) -> Lattice:
+def build_lattice(words: list[str], pieces: PieceTable) -> Lattice:
     """Every piece at every place of every word; a character without a piece gets the number -1."""
-    word, start, end, piece = [], [], [], []
-    for w, text in enumerate(words):
-        n = len(text)
-        for i in range(n):
-            single = pieces.get(text[i], -1)
-            word.append(w), start.append(i), end.append(i + 1), piece.append(single)
-            for j in range(i + 2, min(n, i + longest) + 1):
-                p = pieces.get(text[i:j])
-                if p is not None:
-                    word.append(w), start.append(i), end.append(j), piece.append(p)
-    columns = [np.array(x, dtype=np.int64) for x in (word, start, end, piece)]
-    order = np.lexsort((columns[0], columns[2]))
     last = np.array([len(w) for w in words], dtype=np.int64)
+    hashes = code_hashes("".join(words))
+    word = np.repeat(np.arange(len(words)), last)
+    place = np.arange(len(word))
+    start = place - (np.cumsum(last) - last)[word]
+    room = last[word] - start
+    edges = []
+    for size in range(1, pieces.longest + 1):
+        at = place[room >= size]
+        if not len(at):
+            break
+        piece = pieces.table.find(span_hashes(hashes, at, at + size))
+        if size > 1:
+            at, piece = at[piece >= 0], piece[piece >= 0]
+        edges.append((word[at], start[at], start[at] + size, piece.astype(np.int64)))
+    columns = [np.concatenate(x) for x in zip(*edges, strict=True)] if edges else [place] * 4
+    order = np.lexsort((columns[0], columns[2]))
     return Lattice(len(words), int(last.max(initial=0)), *(c[order] for c in columns), last)
 
 

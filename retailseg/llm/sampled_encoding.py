@@ -18,13 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailseg.llm.common import U64, mix, prefix_hashes, span_hashes, text_chunks
-from retailseg.llm.pieces import WORD_START, backward, build_lattice
+from retailseg.llm.common import U64, HashTable, mix, prefix_hashes, span_hashes, text_chunks
+from retailseg.llm.pieces import WORD_START, PieceTable, backward, build_lattice
 
 SAMPLES = 2
 # Below 1, rarer segmentations become more likely.
 SHARPNESS = 0.3
-CACHED_UNITS = 250_000
+CACHED_UNITS = 400_000
 LONGEST_UNIT = 64
 NEVER = -np.inf
 
@@ -40,7 +40,7 @@ class Vocabulary:
         self.ids = np.array(sorted(set(range(len(model))) - set(special)))
         self.pieces = {model.id_to_piece(i): n for n, i in enumerate(self.ids.tolist())}
         self.first_byte = model.piece_to_id("<0x00>")
-        self.longest = max(map(len, self.pieces))
+        self.table = PieceTable(self.pieces)
         share = 1 / (np.arange(len(self.ids) + 1) + 10.0)
         share[-1] = 1e-9
         self.probs = ((share / share.sum()) ** sharpness)[:, None]
@@ -50,8 +50,8 @@ class Paths:
     """The lattices of all units met so far, as one graph of nodes and edges.
 
     A unit is a word with the blanks before it, or a line feed; no piece reaches
-    from one unit into the next. `reach` rises by one from node to node, so that
-    one search finds the edge that a random number picks at a node.
+    from one unit into the next. A node's edges follow each other from the most
+    probable on; `reach` sums up their probabilities.
     """
 
     def __init__(self, vocabulary: Vocabulary):
@@ -59,18 +59,19 @@ class Paths:
         self.clear()
 
     def clear(self) -> None:
-        self.start: dict[int, int] = {}
+        self.known = HashTable(CACHED_UNITS)
+        self.start = np.zeros(0, dtype=np.int64)  # first node of each unit
         self.first = np.zeros(1, dtype=np.int64)  # first edge of each node, and the end
         self.reach, self.log = np.zeros(0), np.zeros(0)
         self.next, self.token = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
 
-    def add(self, hashes: list[int], units: list[str]) -> None:
+    def add(self, hashes: np.ndarray, units: list[str]) -> None:
         v = self.vocabulary
-        lattice = build_lattice([u.replace(" ", WORD_START) for u in units], v.pieces, v.longest)
+        lattice = build_lattice([u.replace(" ", WORD_START) for u in units], v.table)
         after = backward(lattice, v.probs, np.ones((len(units), 1)))[..., 0]
-        order = np.lexsort((lattice.end, lattice.start, lattice.word))
-        word, start, end, piece = (x[order] for x in (lattice.word, lattice.start, lattice.end, lattice.piece))
-        share = v.probs[piece, 0] * after[word, end] / after[word, start]
+        share = v.probs[lattice.piece, 0] * after[lattice.word, lattice.end] / after[lattice.word, lattice.start]
+        order = np.lexsort((-share, lattice.start, lattice.word))
+        word, start, end, piece, share = (x[order] for x in (lattice.word, lattice.start, lattice.end, lattice.piece, share))
         base = len(self.first) - 1 + np.cumsum(lattice.last) - lattice.last
         node = base[word] + start
         new = np.flatnonzero(np.diff(node, prepend=-1))
@@ -81,9 +82,12 @@ class Paths:
         token = v.ids[piece % len(v.ids)]
         for e in np.flatnonzero(piece < 0):
             token[e] = -int.from_bytes(units[word[e]][start[e]].encode(), "little")
-        self.start.update(zip(hashes, base.tolist(), strict=True))
+        if self.known.count + len(hashes) > self.known.most:
+            self.known = HashTable(self.known.count + len(hashes))
+        self.known.add(hashes)
+        self.start = np.concatenate([self.start, base])
         self.first = np.concatenate([self.first, len(self.log) + np.append(new[1:], len(node))])
-        self.reach = np.concatenate([self.reach, node + within])
+        self.reach = np.concatenate([self.reach, within])
         self.log = np.concatenate([self.log, np.log(np.minimum(share, 1))])
         self.next = np.concatenate([self.next, np.where(end < lattice.last[word], base[word] + end, -1)])
         self.token = np.concatenate([self.token, token])
@@ -112,15 +116,19 @@ class Sampler:
 
     def _start_nodes(self, data: np.ndarray, units: np.ndarray) -> np.ndarray:
         ends = np.append(units[1:], len(data))
-        hashes, first, inverse = np.unique(span_hashes(prefix_hashes(data), units, ends), return_index=True, return_inverse=True)
-        if len(self.graph.start) > CACHED_UNITS:
+        hashes = span_hashes(prefix_hashes(data), units, ends)
+        number = self.graph.known.find(hashes)
+        new = np.flatnonzero(number < 0)
+        new = new[np.unique(hashes[new], return_index=True)[1]]
+        if self.graph.known.count + len(new) > CACHED_UNITS:
             self.graph.clear()
-        keys = hashes.tolist()
-        new = [i for i, h in enumerate(keys) if h not in self.graph.start]
-        if new:
-            spans = zip(units[first[new]].tolist(), ends[first[new]].tolist(), strict=True)
-            self.graph.add([keys[i] for i in new], [data[a:b].tobytes().decode("utf-8", "replace") for a, b in spans])
-        return np.array([self.graph.start[h] for h in keys], dtype=np.int64)[inverse]
+            new = np.unique(hashes, return_index=True)[1]
+        if len(new):
+            text = data.tobytes()
+            spans = zip(units[new].tolist(), ends[new].tolist(), strict=True)
+            self.graph.add(hashes[new], [text[a:b].decode("utf-8", "replace") for a, b in spans])
+            number = self.graph.known.find(hashes)
+        return self.graph.start[number]
 
     def _random(self, place: np.ndarray, use: int) -> np.ndarray:
         """Uniform numbers in (0, 1) that depend on the row's seed, the place in its text and the use alone."""
@@ -130,8 +138,11 @@ class Sampler:
     def _walk(self, path: np.ndarray, node: np.ndarray, place: np.ndarray, use: int) -> None:
         g = self.graph
         while len(node):
-            edge = np.searchsorted(g.reach, node + self._random(place, use), "right")
-            edge = np.minimum(edge, g.first[node + 1] - 1)
+            edge, random = g.first[node], self._random(place, use)
+            beyond = np.flatnonzero(random >= g.reach[edge])
+            while len(beyond):
+                edge[beyond] += 1
+                beyond = beyond[random[beyond] >= g.reach[edge[beyond]]]
             path[place] = edge
             node, place = g.next[edge], place + 1
             on = node >= 0
