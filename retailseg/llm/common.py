@@ -184,3 +184,21 @@ def gather_runs(values: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.n
     """The runs values[start : start + size], one after the other."""
     ends = np.cumsum(size)
     return values[np.arange(ends[-1] if len(ends) else 0) + np.repeat(start - ends + size, size)]
+
+
+class Growing:
+    """An array that grows at its end without being copied each time."""
+
+    def __init__(self, kind: str):
+        self._all, self._size = np.zeros(1024, dtype=kind), 0
+
+    def extend(self, values: np.ndarray) -> np.ndarray:
+        """Append values; returns everything so far."""
+        end = self._size + len(values)
+        if end > len(self._all):
+            larger = np.zeros(max(end, 2 * len(self._all)), dtype=self._all.dtype)
+            larger[: self._size] = self._all[: self._size]
+            self._all = larger
+        self._all[self._size : end] = values
+        self._size = end
+        return self._all[:end]

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailseg.llm.common import HashTable, Words, find_words, gather_runs, store, text_chunks
+from retailseg.llm.common import Growing, HashTable, Words, find_words, gather_runs, store, text_chunks
 
 SEQUENCE_TOKENS = 2048
 OPEN_SEQUENCES = 16
@@ -56,8 +57,8 @@ class WordTokenizer:
 
     def _clear(self) -> None:
         self.known.clear()
-        self.start, self.size = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
-        self.ids = np.zeros(0, dtype="<u4")
+        self._columns = [Growing("i8"), Growing("i4"), Growing("<u4")]
+        self.start, self.size, self.ids = (c.extend(np.zeros(0)) for c in self._columns)
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> list[bytes]:
         """Little-endian 32-bit ids of each text of a chunk."""
@@ -83,14 +84,20 @@ class WordTokenizer:
         coded = self.tokenizer.encode_batch_fast([text[a:b].decode("utf-8", "replace") for a, b in spans], add_special_tokens=False)
         ids = [e.ids for e in coded]
         size = np.array([len(i) for i in ids], dtype=np.int64)
-        self.start = np.concatenate([self.start, len(self.ids) + np.cumsum(size) - size])
-        self.size = np.concatenate([self.size, size])
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), dtype="<u4", count=int(size.sum()))])
+        start = len(self.ids) + np.cumsum(size) - size
+        flat = np.fromiter(chain.from_iterable(ids), dtype="<u4", count=int(size.sum()))
+        self.start, self.size, self.ids = (c.extend(v) for c, v in zip(self._columns, (start, size, flat), strict=True))
         if self.known.count + len(new) > self.known.most:
             self.known = HashTable(self.known.count + len(new))
         self.known.add(words.hash[new])
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a Python worker, so that its table of words is kept."""
+    return WordTokenizer(path)
+
+
 class SequencePacker:
     """Open sequences of one partition; closed ones are collected in `closed`."""
 
@@ -183,7 +190,7 @@ def pack_texts(
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(path)
+        tokenizer = word_tokenizer(path)
         part = TaskContext.get().partitionId()
         packer = SequencePacker(capacity, OPEN_SEQUENCES, part << 36)
         key_type = None

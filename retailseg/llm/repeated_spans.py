@@ -28,8 +28,8 @@ from retailseg.llm.common import U64, prefix_hashes, span_hashes, store, text_ch
 LENGTH = 50
 ANCHOR_BYTES = 24
 PLACES = LENGTH - ANCHOR_BYTES + 1
-SLICE_BYTES = 16 << 20
-WORK_BYTES = 2 << 20
+SLICE_BYTES = 8 << 20
+WORK_BYTES = 1 << 20
 ENTRIES_PER_BUCKET = 2_000_000
 SPLITTER_SLICES, SPLITTERS_PER_SLICE = 256, 256
 LAST_KEY = np.iinfo(np.int64).max
@@ -269,7 +269,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
             depth = np.zeros(len(part.data) + 1, dtype=np.int32)
             np.add.at(depth, np.concatenate([runs.first[settled], start[again]]), 1)
             np.add.at(depth, np.concatenate([runs.last[settled], start[again]]) + LENGTH, -1)
-            gone = np.cumsum(depth[:-1]) > 0
+            gone = np.cumsum(depth, out=depth)[:-1] > 0
             yield from _results(part, gone)
 
     requests = "bucket int, slice long, entries binary"
@@ -288,8 +288,8 @@ def _results(part: Slice, gone: np.ndarray) -> Iterator[pa.RecordBatch]:
     begins[1:] &= ~gone[:-1]
     first = part.offsets[:-1][np.diff(part.offsets) > 0]
     begins[first] = gone[first]
-    removed, spans = (np.diff(np.concatenate([[0], np.cumsum(x)])[part.offsets]) for x in (gone, begins))
     n_bytes = np.diff(part.offsets)
+    removed, spans = (np.diff(np.searchsorted(np.flatnonzero(x), part.offsets)) for x in (gone, begins))
     ends = np.concatenate([[0], np.cumsum(n_bytes - removed)]).astype(np.int32)
     kept = pa.Array.from_buffers(pa.binary(), len(n_bytes), [None, pa.py_buffer(ends), pa.py_buffer(part.data[~gone])])
     keys = pa.array(part.keys, mask=part.keys == LAST_KEY)

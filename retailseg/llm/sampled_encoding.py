@@ -12,19 +12,20 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailseg.llm.common import U64, HashTable, mix, prefix_hashes, span_hashes, text_chunks
+from retailseg.llm.common import U64, Growing, HashTable, mix, prefix_hashes, span_hashes, text_chunks
 from retailseg.llm.pieces import WORD_START, PieceTable, backward, build_lattice
 
 SAMPLES = 2
 # Below 1, rarer segmentations become more likely.
 SHARPNESS = 0.3
-CACHED_UNITS = 400_000
+CACHED_UNITS = 600_000
 LONGEST_UNIT = 64
 NEVER = -np.inf
 
@@ -54,16 +55,22 @@ class Paths:
     probable on; `reach` sums up their probabilities.
     """
 
+    # First node of each unit; first edge of each node; and for each edge what it holds.
+    KINDS = {"start": "i4", "first": "i4", "reach": "f8", "log": "f4", "next": "i4", "token": "i8"}
+
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
         self.clear()
 
     def clear(self) -> None:
         self.known = HashTable(CACHED_UNITS)
-        self.start = np.zeros(0, dtype=np.int64)  # first node of each unit
-        self.first = np.zeros(1, dtype=np.int64)  # first edge of each node, and the end
-        self.reach, self.log = np.zeros(0), np.zeros(0)
-        self.next, self.token = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+        self._columns = {n: Growing(k) for n, k in self.KINDS.items()}
+        # `first` has one more value than there are nodes, the end of the last node's edges.
+        self._extend(first=np.zeros(1), **{n: np.zeros(0) for n in self.KINDS if n != "first"})
+
+    def _extend(self, **values: np.ndarray) -> None:
+        for name, new in values.items():
+            setattr(self, name, self._columns[name].extend(new))
 
     def add(self, hashes: np.ndarray, units: list[str]) -> None:
         v = self.vocabulary
@@ -85,12 +92,20 @@ class Paths:
         if self.known.count + len(hashes) > self.known.most:
             self.known = HashTable(self.known.count + len(hashes))
         self.known.add(hashes)
-        self.start = np.concatenate([self.start, base])
-        self.first = np.concatenate([self.first, len(self.log) + np.append(new[1:], len(node))])
-        self.reach = np.concatenate([self.reach, within])
-        self.log = np.concatenate([self.log, np.log(np.minimum(share, 1))])
-        self.next = np.concatenate([self.next, np.where(end < lattice.last[word], base[word] + end, -1)])
-        self.token = np.concatenate([self.token, token])
+        self._extend(
+            start=base,
+            first=len(self.log) + np.append(new[1:], len(node)),
+            reach=within,
+            log=np.log(np.minimum(share, 1)),
+            next=np.where(end < lattice.last[word], base[word] + end, -1),
+            token=token,
+        )
+
+
+@lru_cache(maxsize=1)
+def load_paths(path: str, sharpness: float) -> Paths:
+    """One graph for all tasks of a Python worker, so that the units met are kept."""
+    return Paths(Vocabulary(path, sharpness))
 
 
 def _units(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -111,8 +126,8 @@ def _units(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 class Sampler:
     """Draws segmentations for the texts of a chunk; a path keeps the edge taken at byte places."""
 
-    def __init__(self, vocabulary: Vocabulary, samples: int):
-        self.graph, self.samples = Paths(vocabulary), samples
+    def __init__(self, graph: Paths, samples: int):
+        self.graph, self.samples = graph, samples
 
     def _start_nodes(self, data: np.ndarray, units: np.ndarray) -> np.ndarray:
         ends = np.append(units[1:], len(data))
@@ -152,14 +167,14 @@ class Sampler:
         """Log probability per text; before each place; and the best noisy value among what branches off there."""
         place = np.flatnonzero(path >= 0)
         text = self.text[place]
-        log = self.graph.log[path[place]]
+        log = self.graph.log[path[place]].astype(np.float64)
         total = np.cumsum(log)
         per_text = np.bincount(text, weights=log, minlength=len(best))
         before_text = np.concatenate([[0], np.cumsum(per_text)[:-1]])
         before = np.zeros(len(path))
         before[place] = total - log - before_text[text]
         bound = np.full(len(path), NEVER)
-        free = (place > since[text]) & (log < -1e-12)
+        free = (place > since[text]) & (log < -1e-9)
         place, text = place[free], text[free]
         mass = before[place] + np.log(-np.expm1(log[free]))
         bound[place] = self._below(mass, best[text], self._random(place, use))
@@ -200,8 +215,8 @@ class Sampler:
                 a, b, r = offsets[text], offsets[text + 1], source[text]
                 at = int(a + bound[r][a:b].argmax())
                 used = taken.setdefault((r, at), [paths[r][at]])
-                node = int(np.searchsorted(g.first, used[0], "right")) - 1
-                share = np.exp(g.log[g.first[node] : g.first[node + 1]])
+                node = int(np.searchsorted(g.first, np.int32(used[0]), "right")) - 1
+                share = np.exp(g.log[g.first[node] : g.first[node + 1]].astype(np.float64))
                 share[np.array(used) - g.first[node]] = 0
                 draw = self._random(np.array([at]), 10 * sample + 2 + len(used) * 1000)[0] * share.sum()
                 pick = min(int(np.searchsorted(np.cumsum(share), draw, "right")), int(np.flatnonzero(share)[-1]))
@@ -260,7 +275,7 @@ def sample_encodings(
     rows = docs.select(F.col(key).alias("key"), F.xxhash64(F.lit(seed), key).alias("seed"), body.alias("text"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sampler = Sampler(Vocabulary(path, SHARPNESS), samples)
+        sampler = Sampler(load_paths(path, SHARPNESS), samples)
         for batch in batches:
             seeds = batch.column(1).to_numpy().view(np.uint64)
             for first, data, offsets in text_chunks(batch.column(2)):
