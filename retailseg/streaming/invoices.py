@@ -13,10 +13,10 @@ Sinks are exactly-once in one of two ways:
   batch id (``batch=<id>``) with overwrite, so a replay replaces what the
   failed attempt left instead of adding to it.
 
-The results are order-free: each job keeps additive partial aggregates (and,
-where a distinct count needs it, the distinct keys), so late rows and
-re-delivered invoices land in the right customer or month whatever batch
-they arrive in.
+The results are order-free: each job adds up changes, and what must count once
+(an invoice, a customer) is remembered in the state store. So late rows and
+re-delivered invoices land in the right customer or month whatever batch they
+arrive in, and a batch costs what it brings, however much came before.
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ from pyspark.sql.types import (
     BinaryType, DecimalType, LongType, StringType, StructField, StructType, TimestampNTZType, TimestampType,
 )
 
+from retailseg.functions import parsing as P
 from retailseg.operators import cleaning as C
 from retailseg.operators import dashboard as D
 from retailseg.operators import rfm as R
@@ -94,163 +95,144 @@ def clean_transactions_stream(
 
 # -- customer RFM ------------------------------------------------------------------------------
 
-PARTIAL_SCHEMA = StructType([
+CHANGE_SCHEMA = StructType([
     StructField("CustomerID", LongType()),
-    StructField("InvoiceNo", StringType()),
     StructField("Country", StringType()),
     StructField("last_purchase", TimestampNTZType()),
     StructField("spend", DecimalType(38, 8)),
     StructField("lines", LongType()),
-])
-CUSTOMER_STATE_SCHEMA = StructType([
-    StructField("CustomerID", LongType()),
-    StructField("last_purchase", TimestampNTZType()),
-    StructField("frequency_invoices", LongType()),
-    StructField("monetary_value", DecimalType(38, 8)),
-    StructField("country", StringType()),
-])
-VERSION_SCHEMA = StructType([
-    StructField("version", LongType()),
+    StructField("invoices", LongType()),
 ])
 
 
-def rfm_partials(clean: DataFrame) -> DataFrame:
-    """Per (customer, invoice, country): latest time, spend and line count of a batch."""
-    return clean.groupBy("CustomerID", "InvoiceNo", "Country").agg(
-        F.max("InvoiceDate").alias("last_purchase"),
-        F.sum("LineTotal").cast("decimal(38,8)").alias("spend"),
-        F.count(F.lit(1)).alias("lines"),
-    )
-
+def customer_changes(clean: DataFrame) -> DataFrame:
+    """Clean lines as additive changes to their customers.
 
-def customers_from_partials(partials: DataFrame) -> DataFrame:
-    """Customer state from partials: same figures as over the lines themselves.
-
-    An invoice split over several batches has several partial rows but is
-    counted once by the distinct count; the main country weighs each country
-    by its line count, most lines first, lowest text on a tie.
+    An invoice counts in the row that first brings it. On a stream the invoices
+    seen so far are kept in the state store, so one that arrives in several
+    batches still counts once.
     """
-    per = partials.groupBy("CustomerID").agg(
-        F.max("last_purchase").alias("last_purchase"),
-        F.count_distinct("InvoiceNo").alias("frequency_invoices"),
-        F.sum("spend").cast("decimal(38,8)").alias("monetary_value"),
+    lines = clean.select(
+        "CustomerID", "Country", F.col("InvoiceDate").alias("last_purchase"), F.col("LineTotal").cast("decimal(38,8)").alias("spend"),
+        F.lit(1).cast("bigint").alias("lines"), F.lit(0).cast("bigint").alias("invoices"),
     )
-    by_country = partials.groupBy("CustomerID", "Country").agg(F.sum("lines").alias("n"))
-    best = by_country.groupBy("CustomerID").agg(
-        F.min(F.when(F.col("Country").isNotNull(), F.struct((-F.col("n")).alias("neg"), F.col("Country").alias("c")))).alias("b")
+    first_seen = clean.select("CustomerID", "InvoiceNo").dropDuplicates(["CustomerID", "InvoiceNo"]).select(
+        "CustomerID", F.lit(None).cast("string").alias("Country"), F.lit(None).cast("timestamp_ntz").alias("last_purchase"),
+        F.lit(0).cast("decimal(38,8)").alias("spend"), F.lit(0).cast("bigint").alias("lines"), F.lit(1).cast("bigint").alias("invoices"),
     )
-    return per.join(best, "CustomerID").select(
-        "CustomerID", "last_purchase", "frequency_invoices", "monetary_value", F.col("b.c").alias("country")
+    return lines.unionByName(first_seen)
+
+
+def sum_changes(changes: DataFrame) -> DataFrame:
+    """Changes combined to one row per customer and country."""
+    return changes.groupBy("CustomerID", "Country").agg(
+        F.max("last_purchase").alias("last_purchase"),
+        F.sum("spend").cast("decimal(38,8)").alias("spend"),
+        F.sum("lines").alias("lines"),
+        F.sum("invoices").alias("invoices"),
     )
 
 
 def customer_table(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The latest committed customer table, with recency against its own snapshot."""
-    versions = _read_batches(spark, os.path.join(state_dir, "versions"), VERSION_SCHEMA)
-    latest = versions.agg(F.max("version")).first()[0]
-    if latest is None:
-        return spark.createDataFrame([], "CustomerID bigint, recency_days bigint, frequency_invoices bigint, "
-                                         "monetary_value decimal(38,8), country string")
-    state = spark.read.schema(CUSTOMER_STATE_SCHEMA).parquet(os.path.join(state_dir, "customers", f"version={latest}"))
-    snap = state.select((F.max("last_purchase") + R.one_day()).alias("s")).scalar()
+    """The current customer table: one row per customer from all committed changes.
+
+    Recency counts from the day after the latest purchase. The main country is
+    the one with most lines, the lowest text on a tie.
+    """
+    changes = sum_changes(_read_batches(spark, os.path.join(state_dir, "changes"), CHANGE_SCHEMA))
+    country = F.when(F.col("Country").isNotNull(), F.struct((-F.col("lines")).alias("fewest"), F.col("Country").alias("name")))
+    state = changes.groupBy("CustomerID").agg(
+        F.max("last_purchase").alias("last_purchase"),
+        F.sum("invoices").alias("frequency_invoices"),
+        F.sum("spend").cast("decimal(38,8)").alias("monetary_value"),
+        F.min(country).alias("main"),
+    )
+    snap = changes.select((F.max("last_purchase") + R.one_day()).alias("s")).scalar()
     return state.select(
         "CustomerID",
         R.whole_days(F.col("last_purchase"), snap).alias("recency_days"),
         "frequency_invoices",
         "monetary_value",
-        "country",
+        F.col("main.name").alias("country"),
     )
 
 
 def rfm_stream(lines: DataFrame, state_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep the customer table current: each batch upserts the customers it touches.
+    """Keep the customer table current: each batch adds the changes to the customers it touches.
 
-    Per batch: the clean lines' partials are stored under the batch id; the
-    touched customers are recomputed from all partials; the new table
-    version is the previous one without them plus their new rows. A replayed
-    batch rebuilds the same version from the version before it.
+    A batch writes only its own changes, under its batch id, so a replayed batch
+    replaces what it wrote before; :func:`customer_table` merges them on reading.
     """
-    spark = lines.sparkSession
-    partial_dir = os.path.join(state_dir, "partials")
-    customer_dir = os.path.join(state_dir, "customers")
-    version_dir = os.path.join(state_dir, "versions")
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        clean = C.clean_transactions(batch.drop("loaded_at"), SOURCE)
-        _write_batch(rfm_partials(clean), partial_dir, batch_id)
-        touched = spark.read.parquet(_batch_path(partial_dir, batch_id)).select("CustomerID").distinct()
-        partials = _read_batches(spark, partial_dir, PARTIAL_SCHEMA)
-        fresh = customers_from_partials(partials.join(touched, "CustomerID", "left_semi"))
-        versions = _read_batches(spark, version_dir, VERSION_SCHEMA)
-        prev = versions.filter(F.col("version") < batch_id).agg(F.max("version")).first()[0]
-        if prev is None:
-            table = fresh
-        else:
-            old = spark.read.schema(CUSTOMER_STATE_SCHEMA).parquet(os.path.join(customer_dir, f"version={prev}"))
-            table = old.join(touched, "CustomerID", "left_anti").unionByName(fresh)
-        table.write.mode("overwrite").parquet(os.path.join(customer_dir, f"version={batch_id}"))
-        _write_batch(spark.createDataFrame([(batch_id,)], VERSION_SCHEMA), version_dir, batch_id)
-
-    writer = lines.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
+    changes = customer_changes(C.clean_transactions(lines.drop("loaded_at"), SOURCE))
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(sum_changes(batch), os.path.join(state_dir, "changes"), batch_id)
+
+    writer = changes.writeStream.outputMode("append").foreachBatch(add).option("checkpointLocation", checkpoint)
     return _start(writer, available_now)
 
 
 # -- data quality ------------------------------------------------------------------------------
 
-QUALITY_PARTIAL_SCHEMA = StructType([
-    StructField("raw_rows", LongType()),
-    StructField("missing_invoice_date", LongType()),
-    StructField("missing_customer", LongType()),
-    StructField("missing_unit_price", LongType()),
-    StructField("missing_quantity", LongType()),
-    StructField("cancellations", LongType()),
-    StructField("clean_rows", LongType()),
-    StructField("last_clean", TimestampNTZType()),
-])
-ID_SCHEMA = StructType([
-    StructField("CustomerID", LongType()),
-])
-ADDITIVE = ("raw_rows", "missing_invoice_date", "missing_customer", "missing_unit_price",
-            "missing_quantity", "cancellations", "clean_rows")
-
+COUNTS = ("raw_rows", "missing_invoice_date", "missing_customer", "missing_unit_price",
+          "missing_quantity", "cancellations", "clean_rows", "customers")
+TOTALS_SCHEMA = StructType([*(StructField(c, LongType()) for c in COUNTS), StructField("last_clean", TimestampNTZType())])
 
-def quality_partial(typed: DataFrame) -> DataFrame:
-    """Additive quality counts of one batch and its latest clean time."""
-    report = C.data_quality_report(typed)
-    last = typed.filter(C.valid_condition()).agg(F.max("InvoiceDate").alias("last_clean"))
-    return report.select(*ADDITIVE).crossJoin(last)
 
+def quality_changes(typed: DataFrame) -> DataFrame:
+    """What each typed line adds to the quality counts.
 
-def running_quality(partials: DataFrame, customer_ids: DataFrame) -> DataFrame:
-    """One row of running totals from the per-batch partials and clean customer ids."""
-    sums = partials.agg(
-        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ADDITIVE],
-        F.to_date(F.max("last_clean") + F.expr("INTERVAL 1 DAY")).alias("snapshot_date"),
+    A customer counts with the first clean line; on a stream the customers seen
+    so far are kept in the state store.
+    """
+    valid = C.valid_condition()
+    flags = {
+        "raw_rows": F.lit(True),
+        "missing_invoice_date": F.col("InvoiceDate").isNull(),
+        "missing_customer": F.col("CustomerID").isNull(),
+        "missing_unit_price": F.col("UnitPrice").isNull(),
+        "missing_quantity": F.col("Quantity").isNull(),
+        "cancellations": P.is_cancellation("InvoiceNo"),
+        "clean_rows": F.coalesce(valid, F.lit(False)),
+        "customers": F.lit(False),
+    }
+    lines = typed.select(*(f.cast("bigint").alias(c) for c, f in flags.items()), F.when(valid, F.col("InvoiceDate")).alias("last_clean"))
+    first_seen = typed.filter(valid).select("CustomerID").dropDuplicates(["CustomerID"]).select(
+        *(F.lit(int(c == "customers")).cast("bigint").alias(c) for c in COUNTS), F.lit(None).cast("timestamp_ntz").alias("last_clean")
     )
-    customers = customer_ids.agg(F.count_distinct("CustomerID").alias("customers"))
-    return sums.crossJoin(customers).select(*ADDITIVE, "customers", "snapshot_date")
+    return lines.unionByName(first_seen)
+
+
+def sum_quality(changes: DataFrame) -> DataFrame:
+    """One row of totals, zeros when there are no changes."""
+    return changes.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in COUNTS), F.max("last_clean").alias("last_clean"))
 
 
 def quality_totals(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Running totals over every committed batch."""
-    return running_quality(
-        _read_batches(spark, os.path.join(state_dir, "partials"), QUALITY_PARTIAL_SCHEMA),
-        _read_batches(spark, os.path.join(state_dir, "customers"), ID_SCHEMA),
-    )
+    """The running totals after the latest committed batch."""
+    folder = os.path.join(state_dir, "running")
+    try:
+        latest = spark.read.parquet(folder).agg(F.max("batch")).first()[0]
+        totals = spark.read.schema(TOTALS_SCHEMA).parquet(_batch_path(folder, latest))
+    except AnalysisException as e:
+        if (e.getCondition() or "") != "PATH_NOT_FOUND":
+            raise
+        totals = sum_quality(spark.createDataFrame([], TOTALS_SCHEMA))
+    return totals.select(*COUNTS, F.to_date(F.col("last_clean") + R.one_day()).alias("snapshot_date"))
 
 
 def data_quality_stream(lines: DataFrame, state_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """After each batch, store its partial counts and one row of running totals."""
+    """After each batch, store one row of running totals: those of the batch before plus what this one adds."""
     spark = lines.sparkSession
+    folder = os.path.join(state_dir, "running")
+    changes = quality_changes(C.typed_transactions(lines.drop("loaded_at"), SOURCE))
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        typed = C.typed_transactions(batch.drop("loaded_at"), SOURCE)
-        _write_batch(quality_partial(typed), os.path.join(state_dir, "partials"), batch_id)
-        ids = typed.filter(C.valid_condition()).select("CustomerID").distinct()
-        _write_batch(ids, os.path.join(state_dir, "customers"), batch_id)
-        _write_batch(quality_totals(spark, state_dir), os.path.join(state_dir, "running"), batch_id)
+        if batch_id:
+            batch = batch.unionByName(spark.read.schema(TOTALS_SCHEMA).parquet(_batch_path(folder, batch_id - 1)))
+        _write_batch(sum_quality(batch), folder, batch_id)
 
-    writer = lines.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
+    writer = changes.writeStream.outputMode("append").foreachBatch(update).option("checkpointLocation", checkpoint)
     return _start(writer, available_now)
 
 
