@@ -35,10 +35,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document has; drop documents of which no word is left."""
-    kept = remove_repeats(docs).select("doc_id", "n_removed", "kept")
+    kept = F.col("kept").cast("string")
     # A cut can split a character; the halves are dropped.
-    rest = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
-    cut = docs.join(kept, "doc_id").withColumn("text", F.when(F.col("n_removed") > 0, rest).otherwise(F.col("text")))
+    rest = F.regexp_replace(F.make_valid_utf8(kept), "�", "")
+    cut = remove_repeats(docs).withColumn("text", F.when(F.col("n_removed") > 0, rest).otherwise(kept))
     cut = cut.where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 

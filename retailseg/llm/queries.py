@@ -36,6 +36,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
 
+
 def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every web page's host, path, deciding rule and verdict under the house rules for sources."""
     rules = spark.createDataFrame(URL_RULES, "verdict string, host string, path string")
@@ -74,7 +75,7 @@ def documents_without_personal_data(spark: SparkSession, data_dir: str) -> DataF
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats earlier documents, and a digest of the rest."""
-    kept = remove_repeats(read_table(spark, data_dir, "documents"))
+    kept = remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     return kept.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
 
 

@@ -36,7 +36,8 @@ LAST_KEY = np.iinfo(np.int64).max
 # What a slice learns about an entry: other slices have it, one of them in an earlier document, surroundings differ.
 ELSEWHERE, EARLIER, MIXED = 1, 2, 4
 
-SLICE_SQL = "slice long, keys binary, offsets binary, text binary"
+SLICE_SQL = "slice long, keys binary, offsets binary, text binary, others array<{}>"
+COUNTS = ("n_bytes", "n_removed", "n_spans", "kept")
 ENTRY = [("lead", "<u8"), ("rest", "<u4"), ("around", "<u4"), ("doc", "<i8")]
 
 
@@ -55,21 +56,25 @@ def _unzip(data: bytes, kind: str) -> np.ndarray:
 def _slice_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Gather documents into slices of about `SLICE_BYTES`."""
     number = TaskContext.get().partitionId() << 32
-    waiting, size = [], 0
+    waiting, others, size = [], [], 0
 
     def emit() -> pa.RecordBatch:
         keys, lengths, data = (np.concatenate(x) for x in zip(*waiting, strict=True))
         row = [number, keys.tobytes(), np.concatenate([[0], np.cumsum(lengths)]).tobytes(), _zip(data)]
-        return pa.RecordBatch.from_arrays([pa.array([v]) for v in row], ["slice", "keys", "offsets", "text"])
+        listed = pa.ListArray.from_arrays(pa.array([0, len(keys)], pa.int32()), pa.concat_arrays(others))
+        columns = [*(pa.array([v]) for v in row), listed]
+        return pa.RecordBatch.from_arrays(columns, ["slice", "keys", "offsets", "text", "others"])
 
     for batch in batches:
         keys = batch.column(0).fill_null(LAST_KEY).to_numpy()
         for first, data, offsets in text_chunks(batch.column(1)):
-            waiting.append((keys[first : first + len(offsets) - 1], np.diff(offsets), data))
+            n = len(offsets) - 1
+            waiting.append((keys[first : first + n], np.diff(offsets), data))
+            others.append(batch.column(2).slice(first, n))
             size += len(data)
             if size >= SLICE_BYTES:
                 yield emit()
-                number, waiting, size = number + 1, [], 0
+                number, waiting, others, size = number + 1, [], [], 0
     if waiting:
         yield emit()
 
@@ -145,6 +150,8 @@ def _distinct(lead: np.ndarray, rest: np.ndarray, around: np.ndarray, doc: np.nd
 class Slice:
     """The documents of one slice and the anchors of their strings."""
 
+    others: pa.Array
+
     def __init__(self, row: dict):
         self.number = row["slice"]
         self.keys = np.frombuffer(row["keys"], dtype=np.int64)
@@ -185,9 +192,14 @@ class Slice:
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Slice, list]]:
     for batch in batches:
+        names = [n for n in batch.schema.names if n != "others"]
         for i in range(batch.num_rows):
-            row = batch.slice(i, 1).to_pylist()[0]
-            yield Slice(row), [_answers(row.get(c)) for c in ("suffix_answers", "string_answers")]
+            one = batch.slice(i, 1)
+            row = one.select(names).to_pylist()[0]
+            found = Slice(row)
+            if "others" in batch.schema.names:
+                found.others = one.column("others").flatten()
+            yield found, [_answers(row.get(c)) for c in ("suffix_answers", "string_answers")]
 
 
 def _answers(parts: list | None) -> np.ndarray:
@@ -229,12 +241,17 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     Texts are UTF-8 bytes; null counts as empty. Strings are judged on the
     input, not on what is left, and never cross documents. Returns one row per
     input row: the whole-number key, `n_bytes`, `n_removed`, `n_spans` (maximal
-    removed runs) and `kept`, the remaining bytes. Rows that repeat a key do not
-    affect each other. A null key counts as larger than all others. An empty
-    table gives an empty result; other columns are ignored.
+    removed runs), `kept`, the remaining bytes, and the other columns but for
+    the text. Other columns named like the added ones are replaced. Rows that
+    repeat a key do not affect each other. A null key counts as larger than all
+    others. An empty table gives an empty result.
     """
-    rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    slices = store(rows.mapInArrow(_slice_texts, SLICE_SQL), "slices")
+    others = [c for c in docs.columns if c not in (key, text, *COUNTS)]
+    # The flag keeps the struct from being empty.
+    carried = F.struct(*others, F.col(text).isNull().alias("_no_text"))
+    rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"), carried.alias("others"))
+    others_sql = rows.schema["others"].dataType.simpleString()
+    slices = store(rows.mapInArrow(_slice_texts, SLICE_SQL.format(others_sql)), "slices")
     size = slices.agg(F.count("*").alias("n"), F.sum(F.expr("length(text)")).alias("bytes")).first()
     buckets = max(1, math.ceil(3 * (size["bytes"] or 0) / 14 / ENTRIES_PER_BUCKET))
 
@@ -247,7 +264,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     share = min(1.0, SPLITTER_SLICES / max(1, size["n"]))
     chosen = slices.where(F.pmod(F.xxhash64("slice"), F.lit(1 << 20)) < share * (1 << 20))
-    leads = np.sort(np.array([r[0] for r in chosen.mapInArrow(sample, "lead long").collect()], dtype=np.int64).view(np.uint64))
+    leads = np.sort(np.array([r[0] for r in chosen.drop("others").mapInArrow(sample, "lead long").collect()], dtype=np.int64).view(np.uint64))
     by_lead = leads[np.linspace(0, len(leads) - 1, buckets + 1).astype(int)[1:-1]] if len(leads) else leads
     by_hash = np.array([(i << 64) // buckets for i in range(1, buckets)], dtype=np.uint64)
 
@@ -273,13 +290,13 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
             yield from _results(part, gone)
 
     requests = "bucket int, slice long, entries binary"
-    suffix_answers = _ask(slices.mapInArrow(ask_suffixes, requests), "suffix_answers")
+    suffix_answers = _ask(slices.drop("others").mapInArrow(ask_suffixes, requests), "suffix_answers")
     known = slices.join(suffix_answers, "slice", "left")
-    string_answers = _ask(known.mapInArrow(ask_strings, requests), "string_answers")
+    string_answers = _ask(known.drop("others").mapInArrow(ask_strings, requests), "string_answers")
     result = known.join(string_answers, "slice", "left").mapInArrow(
-        cut, "key long, n_bytes long, n_removed long, n_spans long, kept binary"
+        cut, f"key long, n_bytes long, n_removed long, n_spans long, kept binary, others {others_sql}"
     )
-    return result.withColumnRenamed("key", key)
+    return result.select(F.col("key").alias(key), *COUNTS, *(F.col(f"others.`{c}`") for c in others))
 
 
 def _results(part: Slice, gone: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -293,5 +310,5 @@ def _results(part: Slice, gone: np.ndarray) -> Iterator[pa.RecordBatch]:
     ends = np.concatenate([[0], np.cumsum(n_bytes - removed)]).astype(np.int32)
     kept = pa.Array.from_buffers(pa.binary(), len(n_bytes), [None, pa.py_buffer(ends), pa.py_buffer(part.data[~gone])])
     keys = pa.array(part.keys, mask=part.keys == LAST_KEY)
-    columns = [keys, pa.array(n_bytes), pa.array(removed), pa.array(spans), kept]
-    yield pa.RecordBatch.from_arrays(columns, ["key", "n_bytes", "n_removed", "n_spans", "kept"])
+    columns = [keys, pa.array(n_bytes), pa.array(removed), pa.array(spans), kept, part.others]
+    yield pa.RecordBatch.from_arrays(columns, ["key", *COUNTS, "others"])

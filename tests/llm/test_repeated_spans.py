@@ -26,8 +26,9 @@ def test_same_as_brute_force(spark, monkeypatch, slice_bytes):
     monkeypatch.setattr(repeated_spans, "ENTRIES_PER_BUCKET", 300)
     rows = made_up_rows()
     random.Random(1).shuffle(rows)
-    docs = spark.createDataFrame([(*r, b"x") for r in rows], "doc_id long, text string, kept binary").repartition(5)
-    found = repeated_spans.remove_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", "kept").collect()
+    docs = spark.createDataFrame([(*r, b"x", r[0], {"a": r[1]}) for r in rows], "doc_id long, text string, kept binary, lang int, more map<string,string>").repartition(5)
+    found = repeated_spans.remove_repeats(docs).collect()
+    assert all(r["lang"] == r["doc_id"] and len((r["more"]["a"] or "").encode()) == r["n_bytes"] for r in found)
     assert sorted((*r[:4], bytes(r[4])) for r in found) == sorted(without_repeats(rows))
 
 
