@@ -186,7 +186,7 @@ class Sampler:
         return mass - np.log(np.exp(mass - most) - np.log(random))
 
     def draw(self, data: np.ndarray, offsets: np.ndarray, seeds: np.ndarray) -> Iterator[tuple]:
-        """For each sample: the texts that have it, their paths, log and inclusion probabilities."""
+        """For each sample: the texts that have it, their paths, log probabilities and log inclusion probabilities."""
         g, n = self.graph, len(offsets) - 1
         self.text = np.repeat(np.arange(n), np.diff(offsets))
         inside = (np.arange(len(data)) - offsets[self.text]).astype(np.uint64)
@@ -235,8 +235,9 @@ class Sampler:
             for known, new in zip((logs, before, bound), self._bounds(path, since, best, 10 * sample + 1), strict=True):
                 known.append(new)
         for path, log, there in zip(paths, logs, has, strict=True):
-            with np.errstate(over="ignore"):
-                inclusion = np.where(best > NEVER, -np.expm1(-np.exp(log - best)), 1.0)
+            # Below -30 the logarithm of 1 - exp(-exp(x)) is x itself.
+            above = np.minimum(log - best, 30)
+            inclusion = np.where(above < -30, above, np.log(-np.expm1(-np.exp(np.maximum(above, -30)))))
             yield np.flatnonzero(there), path, log, inclusion
 
     def tokens(self, path: np.ndarray, texts: np.ndarray, n: int) -> pa.Array:
@@ -263,9 +264,9 @@ def sample_encodings(
 
     Returns one row per text and sample: the key column, `sample` (from 1),
     `ids`, `log_prob` (the segmentation's natural log probability among all of
-    the text) and `inclusion` (the probability that it is drawn at all, given
-    the best one that was not). A text with fewer segmentations has fewer rows,
-    all with inclusion 1. The draw depends on the seed and the key alone, so
+    the text) and `log_inclusion` (the natural log probability that it is drawn
+    at all, given the best one that was not). A text with fewer segmentations has fewer rows,
+    all with log inclusion 0. The draw depends on the seed and the key alone, so
     repeated rows get equal samples. Null and empty texts have one empty
     segmentation. Units longer than `LONGEST_UNIT` bytes are cut first. An
     empty table gives an empty result; other columns are ignored.
@@ -285,10 +286,10 @@ def sample_encodings(
                     ids = sampler.tokens(taken, texts, n)
                     keys = batch.column(0).slice(first, n).take(pa.array(texts))
                     columns = [keys, pa.array([sample] * len(texts), pa.int32()), ids, pa.array(log[texts]), pa.array(inclusion[texts])]
-                    yield pa.RecordBatch.from_arrays(columns, ["key", "sample", "ids", "log_prob", "inclusion"])
+                    yield pa.RecordBatch.from_arrays(columns, ["key", "sample", "ids", "log_prob", "log_inclusion"])
 
     kind = rows.schema["key"].dataType.simpleString()
-    schema = f"key {kind}, sample int, ids array<int>, log_prob double, inclusion double"
+    schema = f"key {kind}, sample int, ids array<int>, log_prob double, log_inclusion double"
     return rows.mapInArrow(encode, schema).withColumnRenamed("key", key)
 
 
