@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 10000
+BROADCAST_ROWS = 100_000
 
 
 def _long_values(df: DataFrame, group_cols: Sequence[str], value_cols: Sequence[str]) -> DataFrame:
@@ -44,13 +45,16 @@ def _percentile_long(
     keys: list[str],
     probs: Sequence[float],
     accuracy: int,
-    full_range: bool,
+    delta: float,
 ) -> DataFrame:
-    """Exact percentiles of ``v`` per ``keys``: (keys..., j, value, ok)."""
-    delta = 3.0 / accuracy
+    """Exact percentiles of ``v`` per ``keys``: (keys..., j, value, ok).
+
+    Only values between the sketched percentiles ``delta`` below and above are
+    sorted; ``ok`` is false where the percentile lies outside.
+    """
     lows = [max(0.0, p - delta) for p in probs]
     highs = [min(1.0, p + delta) for p in probs]
-    if full_range:
+    if delta >= 1:
         stats = values.groupBy(*keys).agg(
             F.count("v").alias("n"), F.min("v").alias("vmin"), F.max("v").alias("vmax")
         )
@@ -59,10 +63,17 @@ def _percentile_long(
         stats = values.groupBy(*keys).agg(
             F.count("v").alias("n"),
             F.percentile_approx("v", lows + highs, accuracy).alias("q"),
+            F.min("v").alias("vmin"),
+            F.max("v").alias("vmax"),
         )
         m = len(probs)
+
+        def whole(end: str, at: int) -> Column:
+            # In a group of few values the bracket may hold less than one rank, so all of them are used.
+            return F.when(F.col("n") <= accuracy, F.col(end)).otherwise(F.col("q")[at])
+
         bounds = [
-            F.struct(F.lit(j).alias("j"), F.col("q")[j].alias("lo"), F.col("q")[m + j].alias("hi"))
+            F.struct(F.lit(j).alias("j"), whole("vmin", j).alias("lo"), whole("vmax", m + j).alias("hi"))
             for j in range(m)
         ]
     stats = stats.select(*keys, "n", F.explode(F.array(*bounds)).alias("b")).select(
@@ -73,6 +84,10 @@ def _percentile_long(
         "r", F.floor("pos").cast("bigint")
     ).withColumn("r2", F.ceil("pos").cast("bigint"))
 
+    # One row per group and percentile: while these are few, the values join them without moving.
+    few = stats.limit(BROADCAST_ROWS + 1).collect()
+    if len(few) <= BROADCAST_ROWS:
+        stats = F.broadcast(values.sparkSession.createDataFrame(few, stats.schema))
     joined = values.join(stats, on=keys)
     below = joined.groupBy(*keys, "j").agg(F.count_if(F.col("v") < F.col("lo")).alias("below"))
     hist = (
@@ -119,18 +134,19 @@ def exact_percentiles(
     """
     keys = list(group_cols) + ["metric"]
     values = _long_values(df, group_cols, value_cols).persist(StorageLevel.MEMORY_AND_DISK)
-    first = _percentile_long(values, keys, probs, accuracy, full_range=False).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
-    missed = first.filter(~F.col("ok")).select(*keys, "j")
-    if missed.limit(1).count() == 0:
-        return first.drop("ok")
-    # The sketch missed for some (group, metric, j): redo those over the full range.
-    retry_keys = missed.select(*keys).distinct()
-    again = _percentile_long(values.join(retry_keys, on=keys, how="left_semi"), keys, probs, accuracy, True)
-    good = first.filter(F.col("ok")).drop("ok")
-    redo = again.join(missed, on=keys + ["j"], how="left_semi").drop("ok")
-    return good.unionByName(redo)
+    found, delta, wanted = None, 3.0 / accuracy, None
+    while True:
+        part = _percentile_long(values, keys, probs, accuracy, delta).persist(StorageLevel.MEMORY_AND_DISK)
+        if wanted is not None:
+            part = part.join(wanted, on=keys + ["j"], how="left_semi")
+        good = part.filter(F.col("ok")).drop("ok")
+        found = good if found is None else found.unionByName(good)
+        wanted = part.filter(~F.col("ok")).select(*keys, "j")
+        if delta >= 1 or wanted.isEmpty():
+            return found
+        # The sketch missed for some: look for these again in a wider bracket.
+        delta *= 8
+        values = values.join(wanted.select(*keys).distinct(), on=keys, how="left_semi")
 
 
 def approx_percentiles(

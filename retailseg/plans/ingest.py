@@ -86,7 +86,8 @@ def null_profile_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_column_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which header supplies each canonical column, per source and workbook sheet.
 
-    Fails with one error per source listing its missing and found columns.
+    Fails with one error that lists the missing and the found columns of every
+    source that lacks any.
     """
     rows = []
     for name in ("invoice_lines", "legacy_lines"):
@@ -96,11 +97,13 @@ def resolve_column_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
         rows += [(name, c, found[c]) for c in A.CANONICAL]
     table_part = spark.createDataFrame(rows, "source string, canonical string, header string")
     sheets = workbook_header_aliases(T.read_table(spark, data_dir, "workbook_files")).persist()
-    bad = sheets.filter(F.col("header").isNull()).select("source").distinct().limit(20).collect()
+    missing = F.sort_array(F.collect_list(F.when(F.col("header").isNull(), F.col("canonical"))))
+    bad = sheets.groupBy("source").agg(missing.alias("missing"), F.sort_array(F.collect_list("header")).alias("found"))
+    bad = bad.where(F.size("missing") > 0).orderBy("source").collect()  # a few short lists for each faulty sheet
     if bad:
         sheets.unpersist()
         raise A.MissingColumnsError(
-            "sheets missing required columns: " + ", ".join(r["source"] for r in bad)
+            "; ".join(f"{r['source']}: missing required columns {r['missing']}; found columns {r['found']}" for r in bad)
         )
     return table_part.unionByName(sheets)
 

@@ -11,6 +11,7 @@ stop gives the same tables.
 from __future__ import annotations
 
 import os
+from functools import reduce
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -89,50 +90,63 @@ def segmentation_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
 # -- workbooks -------------------------------------------------------------------------------
 
 
-def convert_workbooks(files: DataFrame, out_dir: str) -> str:
+def _column_names(header: list[str | None]) -> list[str]:
+    """Names for all cells of a header row; an unnamed one, and one named again later, gets its number."""
+    names, seen = [], {"book"}
+    for i in reversed(range(len(header))):
+        name = header[i]
+        if not name or name.lower() in seen:
+            name = f"column{i}"
+        seen.add(name.lower())
+        names.append(name)
+    return names[::-1]
+
+
+def convert_workbooks(files: DataFrame, out_dir: str) -> list[str]:
     """Write each workbook as headed CSV: its sheets appended by position under the first header.
 
     Rows of a later sheet whose columns are in another order stay under the
-    first sheet's names, as a positional append does. Each workbook lands
-    in its own folder ``book=<file name>``; workbooks sharing a header are
-    written by one job. Returns the folder holding them.
+    first sheet's names, as a positional append does. Every value is written
+    as it is, every column is kept. Returns one folder for each distinct
+    header; in it each workbook lands in ``book=<file name>``.
     """
     spark = files.sparkSession
     rows = workbook_rows_by_position(files).withColumn("book", F.element_at(F.split("path", "/"), -1))
     stored = _stored(rows, os.path.join(out_dir, "_positional"))
-    width = len([c for c in stored.columns if c.startswith("c") and c[1:].isdigit()])
-    cells = [f"c{i}" for i in range(width)]
-    headers = stored.filter(F.col("position") == 0).select(*cells).distinct().collect()
-    target = os.path.join(out_dir, "csv")
-    mode = "overwrite"
-    for h in headers:
-        names = [h[c] if h[c] is not None else f"column{i}" for i, c in enumerate(cells)]
-        match = F.lit(True)
-        for c in cells:
-            match = match & F.col("h_" + c).eqNullSafe(F.lit(h[c]))
-        head = stored.filter(F.col("position") == 0).select("path", *[F.col(c).alias("h_" + c) for c in cells])
-        books = head.filter(match).select("path")
-        body = stored.filter(F.col("position") > 0).join(books, "path", "left_semi")
-        (
-            body.repartition("book")
-            .select("book", *[F.col(c).alias(n) for c, n in zip(cells, names)])
-            .write.mode(mode)
-            .partitionBy("book")
-            .option("header", "true")
-            .option("escape", '"')
-            .csv(target)
-        )
-        mode = "append"
-    return target
+    heads = stored.filter(F.col("position") == 0).select("path", "cells", F.sha2(F.to_json("cells"), 256).alias("layout"))
+    folders = []
+    for kind in heads.groupBy("layout").agg(F.first("cells").alias("cells")).orderBy("layout").collect():  # one row per header
+        books = heads.filter(F.col("layout") == kind["layout"]).select("path")
+        body = stored.filter(F.col("position") > 0).join(books, "path", "left_semi").repartition("book")
+        cells = [F.get("cells", F.lit(i)).alias(n) for i, n in enumerate(_column_names(kind["cells"]))]
+        folders.append(os.path.join(out_dir, "csv", kind["layout"][:16]))
+        FS.write_table(body.select("book", *cells), folders[-1], partition_by="book")
+    return folders
+
+
+def converted_lines(files: DataFrame, out_dir: str) -> DataFrame:
+    """Workbooks converted to CSV and read back, each header resolved by itself to the eight columns."""
+    folders = run_step("convert workbooks", lambda: convert_workbooks(files, out_dir))
+    if not folders:
+        raise ValueError("no workbook to convert")
+
+    def read() -> DataFrame:
+        parts = [C.conform_transactions(FS.read_transactions(files.sparkSession, f, fmt="csv"), f) for f in folders]
+        return reduce(DataFrame.unionByName, parts)
+
+    return run_step("read converted", read)
+
+
+def convert_branch_workbooks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The branches' workbooks as headed CSV, read back as raw invoice lines."""
+    return converted_lines(T.read_table(spark, data_dir, "branch_workbooks"), T.output_dir(spark, "branch-csv", out_dir))
 
 
 def workbook_segmentation_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store workbooks converted to CSV, then the full segmentation run over those files."""
     base = T.output_dir(spark, "workbook-job", out_dir)
-    files = T.read_table(spark, data_dir, "workbook_files")
-    folder = run_step("convert workbooks", lambda: convert_workbooks(files, base))
-    raw = run_step("read converted", lambda: FS.read_transactions(spark, folder, fmt="csv"))
-    return segment_raw_lines(raw.drop("book"), base, 4, folder)
+    raw = converted_lines(T.read_table(spark, data_dir, "workbook_files"), base)
+    return segment_raw_lines(raw, base, 4, "converted workbooks")
 
 
 # -- stage tables and catalog --------------------------------------------------------------
@@ -159,7 +173,7 @@ def write_stage_tables(spark: SparkSession, data_dir: str, out_dir: str | None =
     work = os.path.join(base, "_work")
     clean = _stored(T.clean_invoice_lines(spark, data_dir), os.path.join(work, CLEAN_TABLE))
     rfm = _stored(R.build_rfm(clean), os.path.join(work, CUSTOMER_TABLE))
-    seg = S.with_silhouette(S.segment(S.stage(FT.conform_rfm(rfm), "rfm-conformed", work), 4))
+    seg = S.segment(S.stage(FT.conform_rfm(rfm), "rfm-conformed", work), 4)
     for name, df in ((CLEAN_TABLE, clean), (CUSTOMER_TABLE, rfm), (S.SCORED_TABLE, seg.scored)):
         FS.write_table(df, os.path.join(base, name))
     return typed_clean_text(FS.read_table_text(spark, os.path.join(base, CLEAN_TABLE)))

@@ -217,15 +217,18 @@ def score_with_model(rfm: DataFrame, model: StoredModel) -> DataFrame:
 
 
 def summary_table(spark: SparkSession, customers: int, k: int, silhouette: float | None, scores=None) -> DataFrame:
-    """One-row model summary; with ``scores`` one extra row per swept k."""
+    """One-row model summary; ``scores``, when several k were tried, adds the silhouette of each."""
     sil = F.bround(F.lit(silhouette).cast("double"), 3)
     head = spark.range(1).select(
         F.lit(customers).cast("bigint").alias("customers"), F.lit(k).cast("int").alias("k"), sil.alias("silhouette")
     )
+    if scores:
+        by_k = F.create_map(*(F.lit(x).cast(t) for k_tried, s in scores for x, t in ((k_tried, "int"), (s, "double"))))
+        head = head.withColumn("silhouette_by_k", by_k)
     return head
 
 
-def write_reports(seg: Segmentation, base: str) -> None:
+def write_reports(seg: Segmentation, base: str, scores=None) -> None:
     """Scored table, model tables, segment sizes, medians and the model summary under ``base``."""
     spark = seg.scored.sparkSession
     FS.write_parquet(seg.scored, os.path.join(base, SCORED_TABLE))
@@ -234,7 +237,7 @@ def write_reports(seg: Segmentation, base: str) -> None:
     FS.write_parquet(SG.segment_sizes(scored), os.path.join(base, "segment_sizes"))
     FS.write_parquet(SG.segment_medians(scored), os.path.join(base, "segment_medians"))
     n = scored.count()
-    FS.write_parquet(summary_table(spark, n, seg.k, seg.silhouette), os.path.join(base, "model_summary"))
+    FS.write_parquet(summary_table(spark, n, seg.k, seg.silhouette, scores), os.path.join(base, "model_summary"))
 
 
 # -- registered jobs -------------------------------------------------------------------------
@@ -359,7 +362,7 @@ def segment_customers_auto_k(spark: SparkSession, data_dir: str, out_dir: str |
     """Segments at the k from 2 to 10 with the best silhouette; each k's score recorded."""
     base = T.output_dir(spark, "segments-auto", out_dir)
     seg, scores = _auto_k(customer_rfm(spark, data_dir), fm_only=False, naming="ranks", fallback=False)
-    write_reports(seg, base)
+    write_reports(seg, base, scores)
     FS.write_parquet(k_table(spark, scores), os.path.join(base, "silhouette_by_k"))
     scored = spark.read.parquet(os.path.join(base, SCORED_TABLE))
     return scored.select(
@@ -371,7 +374,7 @@ def segment_customers_documented(spark: SparkSession, data_dir: str, out_dir: st
     """Documented variant: log of F and M only, k by silhouette with fallback, score tiers."""
     base = T.output_dir(spark, "segments-documented", out_dir)
     seg, scores = _auto_k(customer_rfm(spark, data_dir), fm_only=True, naming="score", fallback=True)
-    write_reports(seg, base)
+    write_reports(seg, base, scores)
     FS.write_parquet(k_table(spark, scores), os.path.join(base, "silhouette_by_k"))
     scored = spark.read.parquet(os.path.join(base, SCORED_TABLE))
     return scored.select("CustomerID", "cluster", "segment_name", F.lit(seg.k).cast("int").alias("chosen_k"))

@@ -114,7 +114,7 @@ def read_transactions(
         return _text_cleanup(raw)
     if kind == "parquet":
         raw = spark.read.option("recursiveFileLookup", "true").parquet(path)
-        return raw.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in raw.columns])
+        return _text_cleanup(raw.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in raw.columns]))
     if kind == "xlsx":
         from retailseg.sources.workbooks import read_workbook_folder
 
@@ -141,14 +141,15 @@ def read_first_existing(
     raise FileNotFoundError(f"none of the candidate datasets exists: {list(paths)}")
 
 
-def write_table(df: DataFrame, path: str) -> None:
+def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Overwrite ``path`` with a headed CSV folder that reads back unchanged.
 
     Quotes are doubled, blanks at either end of a value are kept, nulls are
     written as unquoted empty fields and empty texts as a quoted pair.
     """
+    writer = df.write.mode("overwrite")
     (
-        df.write.mode("overwrite")
+        (writer.partitionBy(partition_by) if partition_by else writer)
         .option("header", "true")
         .option("escape", '"')
         .option("quote", '"')

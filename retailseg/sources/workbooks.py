@@ -27,7 +27,7 @@ from xml.etree.ElementTree import iterparse
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from retailseg.functions import aliases as A
 
@@ -286,38 +286,33 @@ def read_workbook_folder(spark: SparkSession, path: str) -> DataFrame:
     return scan_workbooks(files).select(*A.CANONICAL)
 
 
-def _positional_schema(width: int) -> StructType:
-    return StructType(
-        [StructField("path", StringType()), StructField("position", IntegerType())]
-        + [StructField(f"c{i}", StringType()) for i in range(width)]
-    )
+POSITIONAL_SCHEMA = StructType([
+    StructField("path", StringType()),
+    StructField("position", IntegerType()),
+    StructField("cells", ArrayType(StringType())),
+])
 
 
-def workbook_rows_by_position(files: DataFrame, width: int = 8) -> DataFrame:
+def workbook_rows_by_position(files: DataFrame) -> DataFrame:
     """Sheets appended by position under the first sheet's header.
 
     Output: ``path``, ``position`` (0 for the first sheet's header row, then
-    1, 2, ... over the data rows of all sheets in order) and ``c0..c{width-1}``
-    cell texts. Later sheets' header rows are skipped unchecked.
+    1, 2, ... over the data rows of all sheets in order) and ``cells``, the
+    texts of the whole row. All rows of a workbook are as wide as its widest.
+    Later sheets' header rows are skipped unchecked.
     """
-    schema = _positional_schema(width)
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             for path, content in zip(pdf["path"], pdf["content"]):
-                out = []
-                pos = 0
-                first = True
-                for _, rows in iter_workbook(bytes(content)):
-                    body = rows if first else rows[1:]
-                    first = False
-                    for r in body:
-                        out.append((path, pos) + tuple(r.get(i) for i in range(width)))
-                        pos += 1
+                sheets = [rows for _, rows in iter_workbook(bytes(content))]
+                body = [r for i, rows in enumerate(sheets) for r in (rows[1:] if i else rows)]
+                width = 1 + max((c for r in body for c in r), default=-1)
+                out = [(path, at, [r.get(i) for i in range(width)]) for at, r in enumerate(body)]
                 if out:
-                    yield pd.DataFrame(out, columns=schema.fieldNames())
+                    yield pd.DataFrame(out, columns=POSITIONAL_SCHEMA.fieldNames())
 
-    return _spread(files).mapInPandas(parse, schema)
+    return _spread(files).mapInPandas(parse, POSITIONAL_SCHEMA)
 
 
 ALIAS_SCHEMA = StructType(
