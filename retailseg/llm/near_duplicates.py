@@ -31,6 +31,9 @@ SURE, POSSIBLE = 0.88, 0.68
 DART_COUNTS = np.cumsum([math.exp(-1) / math.factorial(n) for n in range(12)])
 UNSET = np.iinfo(np.uint64).max
 SHINGLE_BITS = 40
+# Texts compared at once, and the texts and shingles that one task holds.
+BLOCK_TEXTS, BLOCK_SHINGLES = 1000, 1_000_000
+TASK_TEXTS, TASK_SHINGLES = 20_000, 8_000_000
 
 
 def shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -92,15 +95,18 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             text, element, _ = shingles(data, offsets)
             signature = dart_signatures(text, element, np.ones(len(text), dtype=np.int64), n)
             bounds = np.searchsorted(text, np.arange(n + 1))
+            sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(mix(element + U64(1)), dtype=np.uint64)])
+            copy = mix(sums[bounds[1:]] - sums[bounds[:-1]])
             element = element.astype("<u8")
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0).slice(first, n),
                     pa.array(np.diff(bounds)),
+                    pa.array(copy.view(np.int64)),
                     pa.array([s.tobytes() for s in signature], pa.binary()),
                     pa.array([_pack(element[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary()),
                 ],
-                ["key", "n", "signature", "shingles"],
+                ["key", "n", "copy", "signature", "shingles"],
             )
 
 
@@ -125,12 +131,13 @@ def _jaccard(a: bytes, b: bytes) -> float:
 
 def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        signature = np.frombuffer(b"".join(batch.column(1).to_pylist()), dtype=np.uint32).reshape(-1, BANDS, ROWS)
+        signature = np.frombuffer(b"".join(batch.column(2).to_pylist()), dtype=np.uint32).reshape(-1, BANDS, ROWS)
         value = np.tile(np.arange(BANDS, dtype=np.uint64), (len(signature), 1))
         for row in range(ROWS):
             value = mix(value * U64(31) + signature[:, :, row])
-        keys = batch.column(0).take(pa.array(np.repeat(np.arange(batch.num_rows), BANDS)))
-        yield pa.RecordBatch.from_arrays([pa.array(value.ravel().view(np.int64)), keys], ["band", "key"])
+        row = pa.array(np.repeat(np.arange(batch.num_rows), BANDS))
+        columns = [pa.array(value.ravel().view(np.int64)), batch.column(0).take(row), batch.column(1).take(row)]
+        yield pa.RecordBatch.from_arrays(columns, ["band", "key", "n"])
 
 
 def _agreement(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,19 +146,65 @@ def _agreement(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array((a == b).mean(1))], ["a", "b", "similarity"])
 
 
-def _exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        pairs = zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True)
-        values = pa.array([_jaccard(a, b) for a, b in pairs], pa.float64())
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), values], ["a", "b", "similarity"])
-
-
-def _compare(pairs: DataFrame, sketches: DataFrame, column: str, how) -> DataFrame:
-    """Add the similarity of the two sides of each pair, from one column of their sketches."""
-    value = sketches.select(F.col("key"), F.col(column).alias("value"))
-    both = pairs.join(value.toDF("a", "va"), "a").join(value.toDF("b", "vb"), "b").select("a", "b", "va", "vb")
+def _agreeing(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs whose signatures leave no doubt that the texts are similar."""
+    signature = texts.select("key", "signature")
+    both = pairs.join(signature.toDF("a", "sa"), "a").join(signature.toDF("b", "sb"), "b").select("a", "b", "sa", "sb")
     kind = both.schema["a"].dataType.simpleString()
-    return both.mapInArrow(how, f"a {kind}, b {kind}, similarity double")
+    return both.mapInArrow(_agreement, f"a {kind}, b {kind}, similarity double").where(F.col("similarity") >= SURE)
+
+
+def _link_blocks(table: pa.Table) -> pa.Table:
+    """Links that join different classes within the blocks of one task, one for each two classes joined."""
+    table = table.combine_chunks()
+    keys, packed = table.column("key"), table.column("shingles")
+    signatures = np.frombuffer(b"".join(table.column("signature").to_pylist()), dtype=np.uint32).reshape(-1, COORDINATES)
+    labels = table.column("class").combine_chunks().dictionary_encode().indices.to_numpy()
+    blocks = table.column("block").to_numpy()
+    order = np.argsort(blocks, kind="stable")
+    links = []
+    for rows in np.split(order, np.flatnonzero(np.diff(blocks[order])) + 1):
+        label, signature = labels[rows], signatures[rows]
+        values, counts = np.unique(label, return_counts=True)
+        # Of two texts in different classes, at least one is outside the largest class.
+        for i in np.flatnonzero(label != values[counts.argmax()]):
+            others = np.flatnonzero(label != label[i])
+            alike = (signature[others] == signature[i]).mean(1)
+            for at in np.argsort(-alike)[: np.count_nonzero(alike >= POSSIBLE)]:
+                j = others[at]
+                if label[j] == label[i]:
+                    continue
+                if alike[at] >= SURE or _jaccard(packed[rows[i]].as_py(), packed[rows[j]].as_py()) >= SIMILARITY:
+                    links.append((rows[i], rows[j]))
+                    label[label == label[j]] = label[i]
+    a, b = np.array(links, dtype=np.int64).reshape(-1, 2).T
+    return pa.Table.from_arrays([keys.take(pa.array(a)), keys.take(pa.array(b))], ["a", "b"])
+
+
+def _links_between_classes(bands: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links between texts of different classes that share a band.
+
+    Bands whose texts are all in one class are done. The texts of the others
+    are dealt into blocks, and each two blocks of a band are compared in one
+    place, which returns no more links than it has texts.
+    """
+    named = bands.join(classes, "key", "left").select("band", "key", "n", F.coalesce("class", "key").alias("class"))
+    size = F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("n") / BLOCK_SHINGLES)
+    mixed = named.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.ceil(size).alias("blocks"))
+    mixed = mixed.where("low != high").select("band", "blocks")
+    own = F.pmod(F.xxhash64("key"), F.col("blocks"))
+    block = F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other"))
+    dealt = named.join(mixed, "band").withColumn("own", own).withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+    dealt = store(dealt.select("key", "n", "class", block.alias("block")), "blocks")
+    total = dealt.agg(F.count("*").alias("texts"), F.sum("n").alias("shingles")).first()
+    tasks = 1 + total["texts"] // TASK_TEXTS + (total["shingles"] or 0) // TASK_SHINGLES
+    kind = dealt.schema["key"].dataType.simpleString()
+    return (
+        dealt.drop("n")
+        .join(texts.select("key", "signature", "shingles"), "key")
+        .groupBy(F.pmod("block", F.lit(tasks)))
+        .applyInArrow(_link_blocks, f"a {kind}, b {kind}")
+    )
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -185,14 +238,15 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     """
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
-    sketches = store(rows.mapInArrow(_sketch, f"key {kind}, n long, signature binary, shingles binary"), "sketches")
+    sketches = store(rows.mapInArrow(_sketch, f"key {kind}, n long, copy long, signature binary, shingles binary"), "sketches")
 
-    # Equal signatures come from equal shingles: such copies are one text from here on.
+    # Texts with the same set of shingles are one text from here on.
     usable = sketches.where("n > 0 and key is not null")
-    copies = usable.groupBy(F.xxhash64("n", "signature").alias("copy")).agg(F.min("key").alias("key"))
+    copies = usable.groupBy("copy").agg(F.min("key").alias("key"))
     texts = usable.join(copies.select("key"), "key", "left_semi").dropDuplicates(["key"])
 
-    bands = store(texts.select("key", "signature").mapInArrow(_bands, f"band long, key {kind}"), "bands")
+    # Within a band, all texts are first compared with two of them, which settles most bands.
+    bands = store(texts.select("key", "n", "signature").mapInArrow(_bands, f"band long, key {kind}, n long"), "bands")
     order = F.struct(F.xxhash64("band", "key").alias("order"), "key")
     hubs = bands.groupBy("band").agg(F.min(order).alias("low"), F.max(order).alias("high")).where("low.key != high.key")
     pairs = (
@@ -202,19 +256,12 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
         .select(F.least("key", "hub").alias("a"), F.greatest("key", "hub").alias("b"))
         .distinct()
     )
-    alike = store(_compare(pairs, texts, "signature", _agreement).where(F.col("similarity") >= POSSIBLE), "pairs")
-    sure = alike.where(F.col("similarity") >= SURE)
-    classes = connected(sure)
-
-    # Pairs near the threshold matter only between different classes; there the shingles decide.
-    a, b = (classes.select(F.col("key").alias(c), F.col("class").alias(f"class_{c}")) for c in "ab")
-    open_pairs = alike.where(F.col("similarity") < SURE).join(a, "a", "left").join(b, "b", "left")
-    open_pairs = open_pairs.where(~F.coalesce(F.col("class_a") == F.col("class_b"), F.lit(False))).select("a", "b")
-    checked = store(_compare(open_pairs, texts, "shingles", _exact).where(F.col("similarity") >= SIMILARITY), "checked")
-    if not checked.isEmpty():
-        classes = connected(checked.select("a", "b").union(classes.select("key", "class").where("key != class")))
-
-    copies = usable.select("key", F.xxhash64("n", "signature").alias("copy")).join(copies.withColumnRenamed("key", "first"), "copy")
+    classes = connected(_agreeing(pairs, texts))
+    more = store(_links_between_classes(bands, classes, texts), "more_links")
+    if not more.isEmpty():
+        classes = connected(more.union(classes.select("key", "class").where("key != class")))
+
+    copies = usable.select("key", "copy").join(copies.withColumnRenamed("key", "first"), "copy")
     classes = copies.join(classes.withColumnRenamed("key", "first"), "first", "left")
     classes = classes.groupBy("key").agg(F.min(F.coalesce("class", "first")).alias("class"))
     return (

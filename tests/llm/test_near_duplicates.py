@@ -34,6 +34,21 @@ def test_classes_of_clear_cases(spark):
     assert len({c for c, _ in found.values()}) < len(texts) - 20
 
 
+def test_texts_alike_only_through_one_original(spark, monkeypatch):
+    """Invented variants, each near the original, few near each other; blocks are small so that there are several."""
+    monkeypatch.setattr("retailseg.llm.near_duplicates.BLOCK_TEXTS", 40)
+    rng = random.Random(5)
+    words = [f"w{i}" for i in range(400)]
+    texts = {200: " ".join(words)}
+    for key in range(150):
+        changed = words.copy()
+        for place in rng.sample(range(0, 400, 10), 7):
+            changed[place] = f"v{key}"
+        texts[key] = " ".join(changed)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r["class"] for r in near_duplicate_classes(docs).collect()} == {0}
+
+
 def test_null_and_repeated_keys_and_empty_table(spark):
     docs = spark.createDataFrame([(None, "a b c"), (4, "a b c"), (4, "a b c"), (9, "a b c")], "doc_id long, text string")
     found = near_duplicate_classes(docs)
