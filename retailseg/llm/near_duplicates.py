@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,7 +59,7 @@ def shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def dart_signatures(text: np.ndarray, element: np.ndarray, weight: np.ndarray, texts: int) -> np.ndarray:
-    """Signatures (texts x coordinates, 32-bit) of sets of hashed elements with whole-number weights."""
+    """Signatures (texts x coordinates, 16-bit) of sets of hashed elements with whole-number weights."""
     layer = np.arange(weight.sum()) - np.repeat(np.cumsum(weight) - weight, weight)
     text = np.repeat(text, weight)
     element = mix(np.repeat(element, weight) + layer.astype(np.uint64) * U64(0xA24BAED4963EE407))
@@ -85,13 +86,15 @@ def dart_signatures(text: np.ndarray, element: np.ndarray, weight: np.ndarray, t
         keep = short[text]
         text, element = text[keep], element[keep]
         since, until, latest = np.where(latest < 1, 0, until), until * 2, latest * 2
-    return (mix(best) >> U64(32)).astype(np.uint32).reshape(texts, COORDINATES)
+    return (mix(best) >> U64(48)).astype(np.uint16).reshape(texts, COORDINATES)
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    row = TaskContext.get().partitionId() << 40
     for batch in batches:
         for first, data, offsets in text_chunks(batch.column(1)):
             n = len(offsets) - 1
+            row += n
             text, element, _ = shingles(data, offsets)
             signature = dart_signatures(text, element, np.ones(len(text), dtype=np.int64), n)
             bounds = np.searchsorted(text, np.arange(n + 1))
@@ -100,13 +103,14 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             element = element.astype("<u8")
             yield pa.RecordBatch.from_arrays(
                 [
+                    pa.array(np.arange(row - n, row)),
                     batch.column(0).slice(first, n),
                     pa.array(np.diff(bounds)),
                     pa.array(copy.view(np.int64)),
                     pa.array([s.tobytes() for s in signature], pa.binary()),
                     pa.array([_pack(element[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary()),
                 ],
-                ["key", "n", "copy", "signature", "shingles"],
+                ["row", "key", "n", "copy", "signature", "shingles"],
             )
 
 
@@ -131,7 +135,7 @@ def _jaccard(a: bytes, b: bytes) -> float:
 
 def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        signature = np.frombuffer(b"".join(batch.column(2).to_pylist()), dtype=np.uint32).reshape(-1, BANDS, ROWS)
+        signature = np.frombuffer(b"".join(batch.column(2).to_pylist()), dtype=np.uint16).reshape(-1, BANDS, ROWS)
         value = np.tile(np.arange(BANDS, dtype=np.uint64), (len(signature), 1))
         for row in range(ROWS):
             value = mix(value * U64(31) + signature[:, :, row])
@@ -142,7 +146,7 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _agreement(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), dtype=np.uint32).reshape(-1, COORDINATES) for c in (2, 3))
+        a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), dtype=np.uint16).reshape(-1, COORDINATES) for c in (2, 3))
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array((a == b).mean(1))], ["a", "b", "similarity"])
 
 
@@ -158,7 +162,7 @@ def _link_blocks(table: pa.Table) -> pa.Table:
     """Links that join different classes within the blocks of one task, one for each two classes joined."""
     table = table.combine_chunks()
     keys, packed = table.column("key"), table.column("shingles")
-    signatures = np.frombuffer(b"".join(table.column("signature").to_pylist()), dtype=np.uint32).reshape(-1, COORDINATES)
+    signatures = np.frombuffer(b"".join(table.column("signature").to_pylist()), dtype=np.uint16).reshape(-1, COORDINATES)
     labels = table.column("class").combine_chunks().dictionary_encode().indices.to_numpy()
     blocks = table.column("block").to_numpy()
     order = np.argsort(blocks, kind="stable")
@@ -238,12 +242,14 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     """
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
-    sketches = store(rows.mapInArrow(_sketch, f"key {kind}, n long, copy long, signature binary, shingles binary"), "sketches")
+    columns = f"key {kind}, n long, copy long, signature binary, shingles binary"
+    sketches = store(rows.mapInArrow(_sketch, f"row long, {columns}"), "sketches")
 
     # Texts with the same set of shingles are one text from here on.
     usable = sketches.where("n > 0 and key is not null")
-    copies = usable.groupBy("copy").agg(F.min("key").alias("key"))
-    texts = usable.join(copies.select("key"), "key", "left_semi").dropDuplicates(["key"])
+    copies = usable.groupBy("copy").agg(F.min(F.struct("key", "row")).alias("first")).select("copy", "first.*")
+    # The chosen rows are found first, so that signatures and shingles are not shuffled for it.
+    texts = usable.join(store(copies.groupBy("key").agg(F.min("row").alias("row")).select("row"), "chosen"), "row", "left_semi")
 
     # Within a band, all texts are first compared with two of them, which settles most bands.
     bands = store(texts.select("key", "n", "signature").mapInArrow(_bands, f"band long, key {kind}, n long"), "bands")
@@ -261,13 +267,12 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     if not more.isEmpty():
         classes = connected(more.union(classes.select("key", "class").where("key != class")))
 
-    copies = usable.select("key", "copy").join(copies.withColumnRenamed("key", "first"), "copy")
+    copies = usable.select("key", "row", "copy").join(copies.select("copy", F.col("key").alias("first")), "copy")
     classes = copies.join(classes.withColumnRenamed("key", "first"), "first", "left")
-    classes = classes.groupBy("key").agg(F.min(F.coalesce("class", "first")).alias("class"))
+    classes = classes.groupBy("key").agg(F.min(F.coalesce("class", "first")).alias("class"), F.min("row").alias("first_row"))
     return (
-        sketches.select("key", F.monotonically_increasing_id().alias("row"))
+        sketches.select("key", "row")
         .join(classes, "key", "left")
-        .select(F.col("key").alias(key), F.coalesce("class", "key").alias("class"), "row")
-        .withColumn("is_first", F.coalesce(F.col(key) == F.col("class"), F.lit(True)))
-        .drop("row")
+        .withColumn("is_first", F.coalesce((F.col("key") == F.col("class")) & (F.col("row") == F.col("first_row")), F.lit(True)))
+        .select(F.col("key").alias(key), F.coalesce("class", "key").alias("class"), "is_first")
     )

@@ -53,6 +53,7 @@ def test_null_and_repeated_keys_and_empty_table(spark):
     docs = spark.createDataFrame([(None, "a b c"), (4, "a b c"), (4, "a b c"), (9, "a b c")], "doc_id long, text string")
     found = near_duplicate_classes(docs)
     assert sorted((r["doc_id"] or 0, r["class"] or 0) for r in found.collect()) == [(0, 0), (4, 4), (4, 4), (9, 4)]
+    assert sorted(r["doc_id"] or 0 for r in found.where("is_first").collect()) == [0, 4]
     assert near_duplicate_classes(docs.limit(0)).count() == 0
 
 
