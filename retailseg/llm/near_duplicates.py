@@ -154,8 +154,7 @@ def _agreeing(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs whose signatures leave no doubt that the texts are similar."""
     signature = texts.select("key", "signature")
     both = pairs.join(signature.toDF("a", "sa"), "a").join(signature.toDF("b", "sb"), "b").select("a", "b", "sa", "sb")
-    kind = both.schema["a"].dataType.simpleString()
-    return both.mapInArrow(_agreement, f"a {kind}, b {kind}, similarity double").where(F.col("similarity") >= SURE)
+    return both.mapInArrow(_agreement, "a long, b long, similarity double").where(F.col("similarity") >= SURE)
 
 
 def _link_blocks(table: pa.Table) -> pa.Table:
@@ -202,12 +201,11 @@ def _links_between_classes(bands: DataFrame, classes: DataFrame, texts: DataFram
     dealt = store(dealt.select("key", "n", "class", block.alias("block")), "blocks")
     total = dealt.agg(F.count("*").alias("texts"), F.sum("n").alias("shingles")).first()
     tasks = 1 + total["texts"] // TASK_TEXTS + (total["shingles"] or 0) // TASK_SHINGLES
-    kind = dealt.schema["key"].dataType.simpleString()
     return (
         dealt.drop("n")
         .join(texts.select("key", "signature", "shingles"), "key")
         .groupBy(F.pmod("block", F.lit(tasks)))
-        .applyInArrow(_link_blocks, f"a {kind}, b {kind}")
+        .applyInArrow(_link_blocks, "a long, b long")
     )
 
 
@@ -248,11 +246,13 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     # Texts with the same set of shingles are one text from here on.
     usable = sketches.where("n > 0 and key is not null")
     copies = usable.groupBy("copy").agg(F.min(F.struct("key", "row")).alias("first")).select("copy", "first.*")
-    # The chosen rows are found first, so that signatures and shingles are not shuffled for it.
-    texts = usable.join(store(copies.groupBy("key").agg(F.min("row").alias("row")).select("row"), "chosen"), "row", "left_semi")
+    chosen = store(copies.groupBy("key").agg(F.min("row").alias("row")), "chosen")
+    # Texts go by their row until the end, so that signatures and shingles are shuffled by nothing else.
+    texts = sketches.select(F.col("row").alias("key"), "n", "signature", "shingles")
 
     # Within a band, all texts are first compared with two of them, which settles most bands.
-    bands = store(texts.select("key", "n", "signature").mapInArrow(_bands, f"band long, key {kind}, n long"), "bands")
+    bands = texts.select("key", "n", "signature").join(chosen.select(F.col("row").alias("key")), "key", "left_semi")
+    bands = store(bands.mapInArrow(_bands, "band long, key long, n long"), "bands")
     order = F.struct(F.xxhash64("band", "key").alias("order"), "key")
     hubs = bands.groupBy("band").agg(F.min(order).alias("low"), F.max(order).alias("high")).where("low.key != high.key")
     pairs = (
@@ -267,6 +267,10 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     if not more.isEmpty():
         classes = connected(more.union(classes.select("key", "class").where("key != class")))
 
+    # Classes are named by their smallest key.
+    named = chosen.join(classes.withColumnRenamed("key", "row"), "row").select("key", "class")
+    names = named.groupBy("class").agg(F.min("key").alias("name"))
+    classes = named.join(names, "class").select("key", F.col("name").alias("class"))
     copies = usable.select("key", "row", "copy").join(copies.select("copy", F.col("key").alias("first")), "copy")
     classes = copies.join(classes.withColumnRenamed("key", "first"), "first", "left")
     classes = classes.groupBy("key").agg(F.min(F.coalesce("class", "first")).alias("class"), F.min("row").alias("first_row"))
