@@ -4,7 +4,9 @@ Addresses, numbers, secrets and titled names are found by patterns. Each value
 is replaced by one that is derived from a key and the value alone, so the same
 person or number gets the same surrogate in every text. The surrogates of all
 distinct values are compared; a value whose surrogate is taken, or is itself a
-value of the corpus, gets another. Everything runs as Spark SQL expressions.
+value of the corpus, gets another. First and family names are values of their
+own, so that all who share a family name still share one afterwards. Everything
+runs as Spark SQL expressions.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ CARD = r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])"
 NATIONAL = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
 MALE, FEMALE = r"Mr|Herr|Monsieur|Señor|господин", r"Mrs|Ms|Frau|Madame|Señora|госпожа"
 NAME = rf"(?<!\p{{L}})(?:{MALE}|{FEMALE})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?(?!\p{{L}})"
+TITLE = rf"^(?:{MALE}|{FEMALE})\.?$"
 PATTERN = "|".join([EMAIL, SECRET, IBAN, IP, PHONE, CARD, NATIONAL, NAME])
 # A text without these has nothing to find.
 HINT = rf"[@\d]|{MALE}|{FEMALE}"
@@ -66,27 +69,36 @@ def _same_shape(value: Column, stream: Column, fixed: Column) -> Column:
     return F.array_join(F.transform(F.split(value, ""), replace), "")
 
 
-def _name(value: Column, key: str, attempt: Column) -> Column:
-    """Title kept, first name of the same gender and script, invented family name of the same script."""
-    parts = F.split(value, " ")
-    last = F.element_at(parts, -1)
-    stream = F.sha2(F.concat_ws("|", F.lit(key), attempt, last), 512)
-    first_stream = F.sha2(F.concat_ws("|", F.lit(key), attempt, parts[1]), 512)
-    cyrillic = last.rlike(r"\p{IsCyrillic}")
-    male = parts[0].rlike(rf"^(?:{MALE})\.?$")
+def _parts(value: Column) -> Column:
+    """What of a found value gets surrogates of its own: the value, or the names after a title, each with its role."""
+    words = F.split(value, " ")
+    role = F.when(words[0].rlike(rf"^(?:{MALE})\.?$"), "his ").otherwise("her ")
 
-    def by_script(build) -> Column:
-        return F.when(cyrillic, build("cyrillic")).otherwise(build("latin"))
+    def part(word: Column, i: Column) -> Column:
+        return F.when(i == 0, word).when(i == F.size(words) - 1, F.concat(F.lit("family "), word)).otherwise(F.concat(role, word))
 
-    family = by_script(lambda s: F.initcap(F.concat(*(_pick(SYLLABLES[s], stream, i) for i in range(5)))))
-    first = by_script(
-        lambda s: F.when(male, _pick(FIRST_NAMES[s, "m"], first_stream, 0)).otherwise(_pick(FIRST_NAMES[s, "f"], first_stream, 0))
-    )
-    return F.when(F.size(parts) > 2, F.concat_ws(" ", parts[0], first, family)).otherwise(F.concat_ws(" ", parts[0], family))
+    return F.when(words[0].rlike(TITLE), F.transform(words, part)).otherwise(F.array(value))
+
+
+def _name(value: Column, stream: Column, attempt: Column) -> Column:
+    """An invented name of the same role and script; later attempts give longer ones, so there are always more."""
+    role = F.substring_index(value, " ", 1)
+
+    def by_script(script: str) -> Column:
+        options = F.array(*map(F.lit, SYLLABLES[script].split()))
+
+        def syllables(n: Column) -> Column:
+            drawn = F.transform(F.array_repeat(F.lit(0), n), lambda _, i: F.element_at(options, _number(stream, i + 1) % F.size(options) + 1))
+            return F.array_join(drawn, "")
+
+        first = F.when(role == "his", _pick(FIRST_NAMES[script, "m"], stream, 0)).otherwise(_pick(FIRST_NAMES[script, "f"], stream, 0))
+        return F.when(role == "family", F.initcap(syllables(attempt + 5))).otherwise(F.concat(first, syllables(attempt * 3)))
+
+    return F.concat_ws(" ", role, F.when(value.rlike(r"\p{IsCyrillic}"), by_script("cyrillic")).otherwise(by_script("latin")))
 
 
 def surrogate(value: Column, key: str, attempt: Column) -> Column:
-    """The surrogate of a found value; another attempt gives another surrogate."""
+    """The surrogate of a part of a found value; another attempt gives another surrogate."""
     stream = F.sha2(F.concat_ws("|", F.lit(key), attempt, value), 512)
     local = F.substring_index(value, "@", 1)
     domain = F.concat(*(F.char(F.lit(97) + _number(stream, 20 + i) % 26) for i in range(5)))
@@ -96,7 +108,7 @@ def surrogate(value: Column, key: str, attempt: Column) -> Column:
     country_code = F.length(F.regexp_extract(value, r"^(\+\d{1,3}(?=[ .(-])|\+|[A-Z]{2}(?=\d\d)|A[KS]IA|gh[opsru]_|sk-|xox[abprs]-|)", 1))
     return (
         F.when(value.contains("@"), email)
-        .when(value.rlike(r"^\p{L}+\.? \p{Lu}\p{Ll}"), _name(value, key, attempt))
+        .when(value.rlike("^(?:family|his|her) "), _name(value, stream, attempt))
         .when(value.rlike(r"^\d+\.\d+\.\d+\.\d+$"), ip)
         .when(value.rlike(r"^[0-9a-f]{32,}$"), hexadecimal)
         .when(value.rlike(r"^[0-9A-F]{32,}$"), F.upper(hexadecimal))
@@ -127,22 +139,24 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
     Equal values get equal surrogates in all texts and different values get
     different ones. Kept are the kind and form of a value: digits stay digits,
     separators and country codes stay, a name keeps its title, gender and
-    script. New mail addresses lie in domains reserved for examples. Null texts
+    script. First and family names are replaced one by one, so relatives keep a
+    common family name. New mail addresses lie in domains reserved for examples. Null texts
     stay null; texts with nothing to replace stay as they are, byte for byte.
     Rows keep their number and other columns; a column `n_replaced` is replaced.
     """
     columns = [c for c in docs.columns if c != "n_replaced"]
     body = F.col(text)
-    found = F.when(body.rlike(HINT), F.regexp_extract_all(body, F.lit(PATTERN), F.lit(0)))
-    values = docs.select(F.explode(found).alias("value")).distinct()
+    found = F.transform(F.when(body.rlike(HINT), F.regexp_extract_all(body, F.lit(PATTERN), F.lit(0))), _parts)
+    parts = F.filter(F.flatten(found), lambda p: ~p.rlike(TITLE))
+    values = docs.select(F.explode(parts).alias("value")).distinct()
     moved = _attempts(values, key)
 
-    found_docs = docs.select(*columns, F.coalesce(found, F.array().cast("array<string>")).alias("_found"))
+    found_docs = docs.select(*columns, F.coalesce(found, F.array().cast("array<array<string>>")).alias("_found"))
     taken = F.create_map().cast("map<string,int>")
     if not moved.isEmpty():
         # Only texts that hold one of the few moved values need the list of attempts.
         holders = (
-            docs.select(F.xxhash64(text).alias("_hash"), F.explode(F.array_distinct(found)).alias("value"))
+            docs.select(F.xxhash64(text).alias("_hash"), F.explode(F.array_distinct(parts)).alias("value"))
             .distinct()
             .join(moved, "value")
             .groupBy("_hash")
@@ -151,7 +165,11 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
         found_docs = found_docs.withColumn("_hash", F.xxhash64(text)).join(holders, "_hash", "left")
         taken = F.coalesce("_taken", taken)
 
-    new = F.transform("_found", lambda v: surrogate(v, key, F.coalesce(F.element_at(taken, v), F.lit(0))))
+    def replace(part: Column) -> Column:
+        new = surrogate(part, key, F.coalesce(F.element_at(taken, part), F.lit(0)))
+        return F.when(part.rlike(TITLE), part).otherwise(F.regexp_replace(new, "^(?:family|his|her) ", ""))
+
+    new = F.transform("_found", lambda parts: F.array_join(F.transform(parts, replace), " "))
     between = F.split(body, PATTERN, -1)
     joined = F.array_join(F.zip_with(between, new, lambda a, b: F.concat(F.coalesce(a, F.lit("")), F.coalesce(b, F.lit("")))), "")
     replaced = F.when(F.size("_found") > 0, joined).otherwise(body)
