@@ -23,15 +23,24 @@ SECRET = (
 )
 IBAN = r"(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])"
 IP = r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\w)"
-PHONE = r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\w)|(?<![\w+])\(\d{3}\) ?\d{3}-\d{4}(?!\w)"
+PHONE = r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\w)"
 CARD = r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])"
+# National numbers: North American, Russian, and those that begin with a 0, in the groups in which they are written.
+LOCAL_PHONE = (
+    r"(?<![\w+])(?<!\d[.-])(?:(?:1[ .-]?)?\(\d{3}\) ?\d{3}[ .-]\d{4}|(?:1[ .-])?(?:\d{3}-\d{3}-|\d{3}\.\d{3}\.|[2-9]\d\d \d{3}[ -])\d{4}"
+    r"|(?:8[ -]?)?\(\d{3,4}\) ?\d{2,3}-\d\d-\d\d|8[ -]\d{3}[ -]\d{3}[ -]\d\d[ -]\d\d|0[1-9](?:[ .-]\d\d){4}"
+    r"|(?:\(0[1-9]\d{0,3}\) ?|0[1-9]\d{0,3}[ /-])(?:\d{5,8}|\d{3}[ -]\d{2,3}[ -]\d\d|\d{3,4}[ -]\d{3,4}))(?!\w|[.-]\d)"
+)
 NATIONAL = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
 MALE, FEMALE = r"Mr|Herr|Monsieur|Señor|господин", r"Mrs|Ms|Frau|Madame|Señora|госпожа"
-NAME = rf"(?<!\p{{L}})(?:{MALE}|{FEMALE})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?(?!\p{{L}})"
+WORD, INITIALS = r" \p{Lu}(?:[\p{L}\p{M}]|['’-](?=\p{Lu}))++", r"(?: \p{Lu}\.){0,3}"
+NAME = rf"(?<!\p{{L}})(?:{MALE}|{FEMALE})\.?{INITIALS}{WORD}(?:{INITIALS}{WORD})?"
 TITLE = rf"^(?:{MALE}|{FEMALE})\.?$"
-PATTERN = "|".join([EMAIL, SECRET, IBAN, IP, PHONE, CARD, NATIONAL, NAME])
+# Parts of a name that stay.
+KEPT = rf"{TITLE}|^\p{{Lu}}\.$"
+PATTERN = "|".join([EMAIL, SECRET, IBAN, IP, PHONE, CARD, LOCAL_PHONE, NATIONAL, NAME])
 # A text without these has nothing to find.
-HINT = rf"[@\d]|{MALE}|{FEMALE}"
+HINT = rf"[@\d]|A[KS]IA|gh[opsru]_|sk-|xox|[a-f]{{32}}|[A-F]{{32}}|{MALE}|{FEMALE}"
 
 FIRST_NAMES = {
     ("latin", "m"): "Adam Boris Carl David Emil Felix Georg Hugo Ivan Jakob Karim Leo Marco Nils Oscar Paul",
@@ -69,15 +78,36 @@ def _same_shape(value: Column, stream: Column, fixed: Column) -> Column:
     return F.array_join(F.transform(F.split(value, ""), replace), "")
 
 
-def _parts(value: Column) -> Column:
-    """What of a found value gets surrogates of its own: the value, or the names after a title, each with its role."""
+def _parts(value: Column, names: Column | None = None) -> Column:
+    """What of a found value gets surrogates of its own: the value, or each name in it with its role.
+
+    The role of a name follows from its place after a title; without a title, from `names`, those of the text.
+    """
     words = F.split(value, " ")
     role = F.when(words[0].rlike(rf"^(?:{MALE})\.?$"), "his ").otherwise("her ")
 
     def part(word: Column, i: Column) -> Column:
-        return F.when(i == 0, word).when(i == F.size(words) - 1, F.concat(F.lit("family "), word)).otherwise(F.concat(role, word))
+        named = F.concat(F.when(i == F.size(words) - 1, "family ").otherwise(role), word)
+        return F.when(word.rlike(KEPT), word).otherwise(named)
+
+    def known(word: Column) -> Column:
+        return F.get(F.filter(names, lambda n: F.substring_index(n, " ", -1) == word), 0)
+
+    titled = F.when(words[0].rlike(TITLE), F.transform(words, part))
+    if names is None:
+        return titled
+    return titled.when(known(words[0]).isNotNull(), F.transform(words, known)).otherwise(F.array(value))
+
 
-    return F.when(words[0].rlike(TITLE), F.transform(words, part)).otherwise(F.array(value))
+def _with_names(docs: DataFrame, text: str) -> DataFrame:
+    """Add `_names`, the titled names of each text, and `_pattern`, which also finds them without a title."""
+    parts = F.flatten(F.transform(F.regexp_extract_all(text, F.lit(NAME), F.lit(0)), lambda v: _parts(v)))
+    # Sorted, so that a word that is both a family and a first name counts as the former.
+    names = F.array_sort(F.array_distinct(F.filter(parts, lambda p: ~p.rlike(KEPT))))
+    docs = docs.withColumn("_names", F.when(F.col(text).rlike(f"{MALE}|{FEMALE}"), names))
+    words = F.array_join(F.transform("_names", lambda n: F.substring_index(n, " ", -1)), "|")
+    again = F.concat(F.lit(PATTERN + r"|(?<!\p{L})(?:"), words, F.lit(")(?: (?:"), words, F.lit(r")){0,3}(?![\p{L}\p{M}])"))
+    return docs.withColumn("_pattern", F.when(F.size("_names") > 0, again).otherwise(F.lit(PATTERN)))
 
 
 def _name(value: Column, stream: Column, attempt: Column) -> Column:
@@ -105,7 +135,9 @@ def surrogate(value: Column, key: str, attempt: Column) -> Column:
     email = F.concat(_same_shape(local, stream, F.lit(0)), F.lit("@"), domain, F.lit(".example."), _pick("com net org", stream, 26))
     ip = F.concat_ws(".", *((_number(stream, i) % 254 + 1).cast("string") for i in range(4)))
     hexadecimal = F.substring(F.repeat(stream, 1000), F.lit(1), F.length(value))
-    country_code = F.length(F.regexp_extract(value, r"^(\+\d{1,3}(?=[ .(-])|\+|[A-Z]{2}(?=\d\d)|A[KS]IA|gh[opsru]_|sk-|xox[abprs]-|)", 1))
+    country = r"^(\+\d{1,3}(?=[ .(-])|\+|[A-Z]{2}(?=\d\d)|A[KS]IA|gh[opsru]_|sk-|xox[abprs]-"
+    trunk = r"|\(?0(?!\d\d-\d\d-)|[18](?=[ .-]?\(|[ .-]\d{3}[ .-]\d{3}[ .-])|)"
+    country_code = F.length(F.regexp_extract(value, country + trunk, 1))
     return (
         F.when(value.contains("@"), email)
         .when(value.rlike("^(?:family|his|her) "), _name(value, stream, attempt))
@@ -140,18 +172,21 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
     different ones. Kept are the kind and form of a value: digits stay digits,
     separators and country codes stay, a name keeps its title, gender and
     script. First and family names are replaced one by one, so relatives keep a
-    common family name. New mail addresses lie in domains reserved for examples. Null texts
+    common family name. Names that have a title somewhere in a text are also
+    replaced where they stand without one in the same text, in the same spelling. New mail addresses lie in domains reserved for examples. Null texts
     stay null; texts with nothing to replace stay as they are, byte for byte.
     Rows keep their number and other columns; a column `n_replaced` is replaced.
     """
     columns = [c for c in docs.columns if c != "n_replaced"]
     body = F.col(text)
-    found = F.transform(F.when(body.rlike(HINT), F.regexp_extract_all(body, F.lit(PATTERN), F.lit(0))), _parts)
-    parts = F.filter(F.flatten(found), lambda p: ~p.rlike(TITLE))
+    docs = _with_names(docs, text)
+    found = F.when(body.rlike(HINT), F.regexp_extract_all(body, F.col("_pattern"), F.lit(0)))
+    found = F.transform(found, lambda v: _parts(v, F.col("_names")))
+    parts = F.filter(F.flatten(found), lambda p: ~p.rlike(KEPT))
     values = docs.select(F.explode(parts).alias("value")).distinct()
     moved = _attempts(values, key)
 
-    found_docs = docs.select(*columns, F.coalesce(found, F.array().cast("array<array<string>>")).alias("_found"))
+    found_docs = docs.select(*columns, "_pattern", F.coalesce(found, F.array().cast("array<array<string>>")).alias("_found"))
     taken = F.create_map().cast("map<string,int>")
     if not moved.isEmpty():
         # Only texts that hold one of the few moved values need the list of attempts.
@@ -167,10 +202,10 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
 
     def replace(part: Column) -> Column:
         new = surrogate(part, key, F.coalesce(F.element_at(taken, part), F.lit(0)))
-        return F.when(part.rlike(TITLE), part).otherwise(F.regexp_replace(new, "^(?:family|his|her) ", ""))
+        return F.when(part.rlike(KEPT), part).otherwise(F.regexp_replace(new, "^(?:family|his|her) ", ""))
 
     new = F.transform("_found", lambda parts: F.array_join(F.transform(parts, replace), " "))
-    between = F.split(body, PATTERN, -1)
+    between = F.split(body, F.col("_pattern"), -1)
     joined = F.array_join(F.zip_with(between, new, lambda a, b: F.concat(F.coalesce(a, F.lit("")), F.coalesce(b, F.lit("")))), "")
     replaced = F.when(F.size("_found") > 0, joined).otherwise(body)
     return found_docs.select(*(replaced.alias(c) if c == text else F.col(c) for c in columns), F.size("_found").alias("n_replaced"))
