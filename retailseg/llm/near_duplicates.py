@@ -235,8 +235,9 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     Jaccard similarity of 0.8 or more, directly or through others. A class is
     named by its smallest key, whose row has `is_first` true. Texts are compared
     as written, apart from white space. A text without words is alone, as is a
-    row with a null key. Rows that repeat a key share its class and only one of
-    them is first. An empty table gives an empty result.
+    row with a null key. Rows that repeat a key are classed by their own texts;
+    where these differ, classes of the same name can each have a first row. An
+    empty table gives an empty result.
     """
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
@@ -245,8 +246,8 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
 
     # Texts with the same set of shingles are one text from here on.
     usable = sketches.where("n > 0 and key is not null")
-    copies = usable.groupBy("copy").agg(F.min(F.struct("key", "row")).alias("first")).select("copy", "first.*")
-    chosen = store(copies.groupBy("key").agg(F.min("row").alias("row")), "chosen")
+    copies = usable.groupBy("copy").agg(F.min(F.struct("key", "row")).alias("first"))
+    chosen = store(copies.select("copy", "first.*"), "chosen")
     # Texts go by their row until the end, so that signatures and shingles are shuffled by nothing else.
     texts = sketches.select(F.col("row").alias("key"), "n", "signature", "shingles")
 
@@ -267,16 +268,11 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     if not more.isEmpty():
         classes = connected(more.union(classes.select("key", "class").where("key != class")))
 
-    # Classes are named by their smallest key.
-    named = chosen.join(classes.withColumnRenamed("key", "row"), "row").select("key", "class")
-    names = named.groupBy("class").agg(F.min("key").alias("name"))
-    classes = named.join(names, "class").select("key", F.col("name").alias("class"))
-    copies = usable.select("key", "row", "copy").join(copies.select("copy", F.col("key").alias("first")), "copy")
-    classes = copies.join(classes.withColumnRenamed("key", "first"), "first", "left")
-    classes = classes.groupBy("key").agg(F.min(F.coalesce("class", "first")).alias("class"), F.min("row").alias("first_row"))
-    return (
-        sketches.select("key", "row")
-        .join(classes, "key", "left")
-        .withColumn("is_first", F.coalesce((F.col("key") == F.col("class")) & (F.col("row") == F.col("first_row")), F.lit(True)))
-        .select(F.col("key").alias(key), F.coalesce("class", "key").alias("class"), "is_first")
-    )
+    # Classes are named by their smallest key, and its row is first.
+    named = chosen.join(classes.withColumnRenamed("key", "row"), "row", "left").withColumn("class", F.coalesce("class", "row"))
+    tops = named.groupBy("class").agg(F.min(F.struct("key", "row")).alias("top"))
+    named = named.join(tops, "class").select("copy", F.col("top.key").alias("class"), F.col("top.row").alias("first_row"))
+    compared = usable.select("key", "row", "copy").join(named, "copy")
+    compared = compared.select("key", "class", (F.col("row") == F.col("first_row")).alias("is_first"))
+    alone = sketches.where("n = 0 or key is null").select("key", F.col("key").alias("class"), F.lit(True).alias("is_first"))
+    return compared.union(alone).withColumnRenamed("key", key)

@@ -30,3 +30,10 @@ def test_stages_take_effect_and_keep_columns(spark, out_dir):
     assert "a.b@" not in kept["personal_data"][34]["text"]
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, out_dir)
     assert {r["doc_id"] for r in packed.collect()} == {*range(30), 33, 34}
+
+
+def test_null_and_repeated_ids_keep_their_texts(spark, out_dir):
+    rows = [(None, "one two three"), (None, "four five six"), (3, "one two three"), (5, "seven"), (5, "eight"), (5, "eight")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, out_dir).collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept) == [(0, "four five six"), (3, "one two three"), (5, "eight"), (5, "seven")]

@@ -57,6 +57,12 @@ def test_null_and_repeated_keys_and_empty_table(spark):
     assert near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_different_texts_with_one_key(spark):
+    texts = [(4, "a b c"), (4, "d e f"), (7, "a b c"), (8, "d e f"), (2, "d e f")]
+    found = near_duplicate_classes(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert sorted(tuple(r) for r in found) == [(2, 2, True), (4, 2, False), (4, 4, True), (7, 4, False), (8, 2, False)]
+
+
 def test_connected_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(100, 101)], "a long, b long")
     assert {r["key"]: r["class"] for r in connected(links).collect()} == {**{i: 1 for i in range(1, 41)}, 100: 100, 101: 100}
