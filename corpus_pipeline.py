@@ -21,10 +21,10 @@ from retailseg.llm.surrogates import replace_personal_data
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told; fill in missing languages."""
-    found = language_id.identify(docs, language_id.fit(docs))
-    found = found.where(F.col("lang_pred") != language_id.UNDETERMINED)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    """Drop documents without any letter; fill in missing languages, if there are labelled documents to learn from."""
+    found = language_id.identify(docs, language_id.fit(docs)).where(F.col("text").rlike(r"\p{L}"))
+    told = F.nullif("lang_pred", F.lit(language_id.UNDETERMINED))
+    return found.withColumn("lang", F.coalesce("lang", told)).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

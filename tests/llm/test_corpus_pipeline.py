@@ -37,3 +37,8 @@ def test_null_and_repeated_ids_keep_their_texts(spark, out_dir):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, out_dir).collect()
     assert sorted((r["doc_id"] or 0, r["text"]) for r in kept) == [(0, "four five six"), (3, "one two three"), (5, "eight"), (5, "seven")]
+
+
+def test_documents_stay_when_no_language_is_labelled(spark, out_dir):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "12 !", None), (3, None, None)], "doc_id long, text string, lang string")
+    assert [tuple(r) for r in corpus_pipeline.keep_known_languages(spark, docs, out_dir).collect()] == [(1, "some words", None)]
