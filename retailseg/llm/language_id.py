@@ -47,20 +47,22 @@ def _parts(word: str) -> list[str]:
 def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", vocabulary: str | None = None) -> LanguageModel:
     """Fit piece probabilities on the texts of `labelled` that have a language.
 
-    About `SAMPLE_PER_LANGUAGE` texts of each language are used, chosen by a
-    hash of the text; of a language with fewer, all. Shares of the languages
+    About `SAMPLE_PER_LANGUAGE` different texts of each language are used, each
+    once, chosen by a hash of the text; of a language with fewer, all. Shares of the languages
     are counted over all rows.
     """
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang is not null and text is not null")
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}  # one row per language
+    counted = rows.groupBy("lang").agg(F.count("*").alias("n"), F.countDistinct(F.xxhash64("text")).alias("texts")).collect()
+    sizes = {r["lang"]: r["n"] for r in counted}  # one row per language
+    texts = {r["lang"]: r["texts"] for r in counted}
     languages = sorted(sizes)
     size = len(load_pieces(path)) + 1
     probs = np.full((size, len(languages)), 1 / size)
     if not languages:
         return LanguageModel([], np.zeros(0), probs, path)
-    shares = F.create_map(*(F.lit(x) for k in languages for x in (k, min(1.0, SAMPLE_PER_LANGUAGE / sizes[k]))))
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < shares[F.col("lang")] * (1 << 20))
+    shares = F.create_map(*(F.lit(x) for k in languages for x in (k, min(1.0, SAMPLE_PER_LANGUAGE / texts[k]))))
+    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < shares[F.col("lang")] * (1 << 20)).dropDuplicates()
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -55,3 +55,12 @@ def test_held_out_texts_and_odd_rows(spark):
     assert language_id.identify(odd.limit(0), model).count() == 0
     nothing = language_id.fit(docs.limit(0))
     assert {r["lang_pred"] for r in language_id.identify(odd, nothing).collect()} == {"und"}
+
+
+def test_copies_do_not_crowd_out_other_texts(spark, monkeypatch):
+    """Invented texts, one of them copied often: the model is the same as without the copies."""
+    monkeypatch.setattr(language_id, "SAMPLE_PER_LANGUAGE", 40)
+    texts = made_up_language("aeioulnr", 1, 30)
+    once = spark.createDataFrame([(t, "xa") for t in texts], "text string, lang string")
+    copied = spark.createDataFrame([(t, "xa") for t in texts + texts[:1] * 500], "text string, lang string")
+    assert language_id.fit(copied).probs == pytest.approx(language_id.fit(once).probs)
