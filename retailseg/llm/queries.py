@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailseg.llm import language_id, packing, quality, url_rules, vector_search
+from retailseg.llm import compression_quality as compression
+from retailseg.llm import hard_negatives as negatives
+from retailseg.llm import language_id, packing, phrases, quality, url_rules, vector_search
 from retailseg.llm.common import read_table
 from retailseg.llm.language_model import score_texts
 from retailseg.llm.near_duplicates import near_duplicate_classes
@@ -90,3 +92,29 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_document_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two distinct random tokenisations of every document, for subword regularisation."""
     return sample_encodings(read_table(spark, data_dir, "documents"))
+
+
+def compression_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each document is of good quality, learned from four fifths of the labelled ones."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    docs = read_table(spark, data_dir, "documents")
+    labels = read_table(spark, data_dir, "labels").select("doc_id", (F.col("quality") == 1).alias("good_text"))
+    model = compression.fit(docs.where(~held_out).join(labels, "doc_id"))
+    scored = compression.score(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return phrases.collocations(read_table(spark, data_dir, "documents"))
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training triples from the embeddings: every fiftieth row, its positives and their hardest negatives.
+
+    A seventh of the rows first moves to the next label. These stand for wrong
+    labels, which put true neighbours among the negatives.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = read_table(spark, data_dir, "embeddings").withColumn("label", label)
+    return negatives.hard_negatives(vectors, "vec_id % 50 = 0")
