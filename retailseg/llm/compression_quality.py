@@ -22,10 +22,12 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retailseg.llm.common import store
+
 BLOCK_BYTES = 1024
 DICTIONARY_BYTES = 112_640
 LEVEL = 1
-# Bounds of the labelled sample: different texts of each label, and characters read of each for the dictionaries.
+# Bounds of the labelled sample: different texts of each label, and the characters of each that go into a dictionary.
 DICTIONARY_TEXTS = 4000
 CALIBRATION_TEXTS = 4000
 SAMPLE_CHARS = 16_384
@@ -108,35 +110,42 @@ def fit_curve(sizes: pd.DataFrame) -> list[float]:
     return [*slopes.tolist(), float(weights[-1] - slopes @ centre)]
 
 
-def fit(labelled: DataFrame) -> Model:
-    """Learn from the columns `text` and `good_text` (boolean; rows where it is null don't count).
+def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id") -> Model:
+    """Learn from the texts of `docs` that `labels` names as good or not (`good_text`; null ones don't count).
 
-    The sample is bounded by `DICTIONARY_TEXTS` and `CALIBRATION_TEXTS`
-    different texts of each label, chosen by a hash of the text, so copies of
-    one text count once. Without texts of both labels every text gets the share
-    of good ones, or 0.5 where there are none at all.
+    The sample is bounded: of each label about `DICTIONARY_TEXTS` and
+    `CALIBRATION_TEXTS` different texts are chosen by a hash of the text, so copies
+    of one text count once. Without texts of both labels every text gets the share of
+    good ones, or 0.5 where there are none at all.
     """
-    rows = labelled.where("good_text is not null and text != ''").select("text", F.xxhash64("text").alias("hash"), "good_text")
-    keys = rows.groupBy("hash").agg(F.min("good_text").alias("good_text"))
-    keys = keys.withColumn("part", F.when(F.pmod(F.xxhash64("hash"), F.lit(4)) == 0, "curve").otherwise("dictionary"))
-    chosen = None
-    for good in (False, True):
-        for part, most in (("curve", CALIBRATION_TEXTS), ("dictionary", DICTIONARY_TEXTS)):
-            some = keys.where((F.col("good_text") == good) & (F.col("part") == part)).orderBy("hash").limit(most)
-            chosen = some if chosen is None else chosen.union(some)
-    # At most 16,000 rows of three short columns.
-    sample = rows.drop("good_text").join(F.broadcast(chosen), "hash").dropDuplicates(["hash"])
-    told = sample.where("part = 'dictionary'").select("good_text", "hash", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
-    told = told.orderBy("hash").toPandas()
-    if told.good_text.nunique() < 2:
-        share = keys.agg(F.avg(F.col("good_text").cast("double"))).first()[0]
-        share = 0.5 if share is None else min(max(share, 1e-6), 1 - 1e-6)
-        return Model(None, [float(np.log(share / (1 - share)))])
-    dictionaries = tuple(train_dictionary(list(told.text[told.good_text == good])) for good in (False, True))
+    texts = docs.where("text != ''").select(F.col(key).alias("key"), "text", F.xxhash64("text").alias("hash"))
+    told = labels.where("good_text is not null").select(F.col(key).alias("key"), "good_text")
+    part = F.when(F.pmod(F.xxhash64("hash"), F.lit(4)) == 0, "curve").otherwise("dictionary").alias("part")
+    # Texts stay where they are until it is known which are needed.
+    labelled = texts.drop("text").join(told, "key").groupBy("hash").agg(F.min("good_text").alias("good_text"))
+    labelled = store(labelled.select("*", part), "labelled")
+    counts = {(r.good_text, r.part): r["count"] for r in labelled.groupBy("good_text", "part").count().collect()}
+
+    def sample(part: str, most: int) -> DataFrame:
+        """One row for each chosen text; twice `most` rows or so are broadcast."""
+        share = F.lit(1.0)
+        for good in (False, True):
+            share = F.when(F.col("good_text") == good, min(1.0, most / counts.get((good, part), 1))).otherwise(share)
+        draw = F.pmod(F.xxhash64("hash", F.lit("draw")), F.lit(1 << 20)) / (1 << 20)
+        return texts.join(F.broadcast(labelled.where((F.col("part") == part) & (draw < share))), "hash")
+
+    chosen = sample("dictionary", DICTIONARY_TEXTS).select("good_text", "hash", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
+    chosen = chosen.dropDuplicates(["hash"]).orderBy("hash").toPandas()
+    if chosen.good_text.nunique() < 2:
+        good, bad = (sum(n for (label, _), n in counts.items() if label == is_good) for is_good in (True, False))
+        return Model(None, [float(np.log((good + 1e-6) / (bad + 1e-6)))])
+    dictionaries = tuple(train_dictionary(list(chosen.text[chosen.good_text == good])) for good in (False, True))
     model = Model(dictionaries, [])
-    seen = compressed_sizes(sample.where("part = 'curve'").select("good_text", "text"), model).toPandas()
-    if seen.good_text.nunique() < 2:  # too few texts to set some aside
-        seen = compressed_sizes(sample.select("good_text", "text"), model).toPandas()
+    for part in ("curve", "dictionary"):  # the second only where texts are too few to set some aside
+        seen = sample(part, CALIBRATION_TEXTS).select("good_text", "hash", "text").dropDuplicates(["hash"])
+        seen = compressed_sizes(seen, model).toPandas().sort_values("hash")
+        if seen.good_text.nunique() == 2:
+            break
     return Model(dictionaries, fit_curve(seen))
 
 

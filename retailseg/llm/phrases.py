@@ -36,7 +36,7 @@ from retailseg.llm.common import (
 
 UNKNOWN_LANGUAGE = "und"
 # Windows that a task gathers before it sends its automaton on, and that one range holds in about.
-AUTOMATON_WINDOWS = 2_000_000
+AUTOMATON_WINDOWS = 1_000_000
 RANGE_WINDOWS = 1_000_000
 # Share of the rows read to place the bounds of ranges; it has no influence on counts.
 BOUNDS_SHARE = 1 / 32

@@ -99,7 +99,7 @@ def compression_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     docs = read_table(spark, data_dir, "documents")
     labels = read_table(spark, data_dir, "labels").select("doc_id", (F.col("quality") == 1).alias("good_text"))
-    model = compression.fit(docs.where(~held_out).join(labels, "doc_id"))
+    model = compression.fit(docs.where(~held_out), labels)
     scored = compression.score(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 

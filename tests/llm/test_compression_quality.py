@@ -28,7 +28,7 @@ def made_up_texts(n):
 
 def test_unseen_texts_are_told_apart(spark):
     docs = spark.createDataFrame(made_up_texts(900), SCHEMA).repartition(3)
-    model = cq.fit(docs.where("doc_id < 600"))
+    model = cq.fit(docs.where("doc_id < 600"), docs)
     found = cq.score(docs, model).join(docs.select("doc_id", "good_text"), "doc_id").where("doc_id >= 600").collect()
     assert len(found) == 300
     assert sum((r.score >= 0.5) == r.good_text for r in found) >= 290
@@ -36,7 +36,8 @@ def test_unseen_texts_are_told_apart(spark):
 
 def test_odd_texts_have_scores(spark):
     rows = made_up_texts(60)
-    model = cq.fit(spark.createDataFrame(rows + rows[:30] + [(99, None, True, ""), (98, "x", None, "")], SCHEMA))
+    known = spark.createDataFrame(rows + rows[:30] + [(99, None, True, ""), (98, "x", None, "")], SCHEMA)
+    model = cq.fit(known, known)
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(ODD_TEXTS * 2)], "doc_id long, text string")
     found = {r.doc_id: r.score for r in cq.score(docs, model).collect()}
     assert len(found) == 2 * len(ODD_TEXTS) and all(0 <= s <= 1 for s in found.values())
@@ -48,13 +49,13 @@ def test_odd_texts_have_scores(spark):
 def test_without_labels_of_both_kinds(spark):
     docs = spark.createDataFrame(made_up_texts(9), SCHEMA)
     for labelled, share in ((docs.limit(0), 0.5), (docs.where("good_text"), 1.0)):
-        scores = {r.score for r in cq.score(docs, cq.fit(labelled)).collect()}
+        scores = {r.score for r in cq.score(docs, cq.fit(docs, labelled)).collect()}
         assert len(scores) == 1 and abs(scores.pop() - share) < 1e-3
 
 
 def test_held_out_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", (F.col("quality") == 1).alias("good_text"))
-    docs = spark.read.parquet(f"{folder}/documents.parquet").join(labels, "doc_id")
-    found = cq.score(docs, cq.fit(docs.where("doc_id % 4 != 0"))).join(labels, "doc_id").where("doc_id % 4 = 0").collect()
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    found = cq.score(docs, cq.fit(docs.where("doc_id % 4 != 0"), labels)).join(labels, "doc_id").where("doc_id % 4 = 0").collect()
     assert sum((r.score >= 0.3) == r.good_text for r in found) >= 0.93 * len(found)
