@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailseg.llm.common import HashTable, find_words, store, text_chunks
-from retailseg.llm.pieces import LONGEST_WORD, WORD_START, PieceTable, build_lattice, expected_counts, forward, load_pieces
+from retailseg.llm.pieces import GROWTH, LONGEST_WORD, WORD_START, PieceTable, build_lattice, expected_counts, forward, load_pieces
 
 SAMPLE_PER_LANGUAGE = 2_000
 ITERATIONS = 3
@@ -115,6 +115,7 @@ class _WordScores:
         flat = [p for ps in parts for p in ps]
         lattice = build_lattice(flat, self.pieces)
         logs = np.log(forward(lattice, self.model.probs)[np.arange(len(flat)), lattice.last])
+        logs -= np.log(GROWTH) * lattice.last[:, None]
         return np.add.reduceat(logs, np.cumsum([0, *(len(p) for p in parts[:-1])]), axis=0)
 
     def of_texts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -25,10 +25,9 @@ from retailseg.llm.common import LOWER_ASCII, U64, find_words, mix, store, text_
 STATES = 8
 CLASSES = 4096
 SEGMENT_TOKENS = 64
-WARM_UP_STEPS, FULL_STEPS = 8, 2
-WARM_UP_TOKENS = 2_000_000
+STEPS = 5
 SMOOTHING = 0.1
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 WORDS_PER_BUCKET = 2_000_000
 END_HASH = U64(0x5851F42D4C957F2D)
 
@@ -160,41 +159,34 @@ def _baum_welch(observed: np.ndarray, model: Hmm) -> tuple[np.ndarray, np.ndarra
     raise AssertionError("segments have at least one token")
 
 
-def _segments(row: dict, one_in: int) -> np.ndarray:
-    """Word classes of the training texts, cut into segments; of these every `one_in`-th."""
+def _segments(row: dict) -> np.ndarray:
+    """Word classes of the training texts, cut into segments."""
     lengths, training = _array(row, "lengths"), _array(row, "training", "?")
     first = np.cumsum(lengths) - lengths
     n = -(-lengths[training] // SEGMENT_TOKENS)
     start = np.repeat(first[training], n) + SEGMENT_TOKENS * (np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n))
     end = np.repeat((first + lengths)[training], n)
-    start, end = start[::one_in], end[::one_in]
     place = start[:, None] + np.arange(SEGMENT_TOKENS)
     tokens = _array(row, "tokens", "u4")
     classes = _classes(_array(row, "words", "u8"))[tokens[np.minimum(place, len(tokens) - 1)]]
     return np.where(place < end[:, None], classes, -1)
 
 
-def fit(slices: DataFrame, class_share: np.ndarray, tokens: float) -> Hmm:
-    """Fit the model on the training texts: first steps on a regular sample of segments, the last on all.
-
-    The sample holds about `WARM_UP_TOKENS` tokens; it only moves the starting
-    point, since every full step counts all training texts anew.
-    """
+def fit(slices: DataFrame, class_share: np.ndarray) -> Hmm:
+    """Fit the model in `STEPS` Baum-Welch steps, each of which counts all training texts."""
     random = np.random.default_rng(7)
     emit = class_share[:, None] * random.uniform(0.5, 1.5, (CLASSES, STATES))
     move = np.full((STATES, STATES), 0.1 / (STATES - 1))
     np.fill_diagonal(move, 0.9)
     model = Hmm(np.full(STATES, 1 / STATES), move, emit / emit.sum(0))
-    sampled = max(1, round(tokens / WARM_UP_TOKENS))
-    for step in range(WARM_UP_STEPS + FULL_STEPS):
-        one_in = sampled if step < WARM_UP_STEPS else 1
+    for _ in range(STEPS):
 
-        def expect(batches: Iterator[pa.RecordBatch], model: Hmm = model, one_in: int = one_in) -> Iterator[pa.RecordBatch]:
+        def expect(batches: Iterator[pa.RecordBatch], model: Hmm = model) -> Iterator[pa.RecordBatch]:
             total = np.zeros((1 + STATES + CLASSES, STATES))
             for row, _ in _rows(batches):
-                segments = _segments(row, one_in)
-                for at in range(0, len(segments), 4096):
-                    starts, moves, emissions = _baum_welch(segments[at : at + 4096], model)
+                segments = _segments(row)
+                for at in range(0, len(segments), 2048):
+                    starts, moves, emissions = _baum_welch(segments[at : at + 2048], model)
                     total += np.concatenate([starts[None], moves, emissions])
             places = np.arange(len(total))
             yield pa.RecordBatch.from_arrays([pa.array(places), *(pa.array(c) for c in total.T.copy())], ["row", *names])
@@ -253,7 +245,7 @@ def score_texts(docs: DataFrame, training: str, key: str = "doc_id", text: str =
     counts, types = (by_class[c].to_numpy() if len(by_class) else np.zeros(CLASSES) for c in ("n", "types"))
     tokens, whole = counts.sum(), counts.sum() + SMOOTHING * (types.sum() + 1)
     class_share = (counts + SMOOTHING * types) / whole
-    model = fit(slices, (counts + SMOOTHING) / (tokens + SMOOTHING * CLASSES), tokens)
+    model = fit(slices, (counts + SMOOTHING) / (tokens + SMOOTHING * CLASSES))
     known_share = 1 - SMOOTHING / whole
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -35,6 +35,8 @@ SHINGLE_BITS = 40
 # Texts compared at once, and the texts and shingles that one task holds.
 BLOCK_TEXTS, BLOCK_SHINGLES = 1000, 1_000_000
 TASK_TEXTS, TASK_SHINGLES = 20_000, 8_000_000
+# Keys of 8 bytes that are broadcast at most.
+BROADCAST_KEYS = 8_000_000
 
 
 def shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -200,6 +202,11 @@ def _links_between_classes(bands: DataFrame, classes: DataFrame, texts: DataFram
     dealt = named.join(mixed, "band").withColumn("own", own).withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
     dealt = store(dealt.select("key", "n", "class", block.alias("block")), "blocks")
     total = dealt.agg(F.count("*").alias("texts"), F.sum("n").alias("shingles")).first()
+    # Only the texts to compare are moved, wherever a list of their keys can go to every task.
+    needed = dealt.select("key").distinct()
+    if total["texts"] <= BROADCAST_KEYS:
+        needed = F.broadcast(needed)
+    texts = texts.join(needed, "key", "left_semi")
     tasks = 1 + total["texts"] // TASK_TEXTS + (total["shingles"] or 0) // TASK_SHINGLES
     return (
         dealt.drop("n")
@@ -253,12 +260,13 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
 
     # Within a band, all texts are first compared with two of them, which settles most bands.
     bands = texts.select("key", "n", "signature").join(chosen.select(F.col("row").alias("key")), "key", "left_semi")
-    bands = store(bands.mapInArrow(_bands, "band long, key long, n long"), "bands")
+    # Dealt out once, for finding and for keeping the bands that several texts share; most have one text.
+    bands = bands.mapInArrow(_bands, "band long, key long, n long").repartition("band")
     order = F.struct(F.xxhash64("band", "key").alias("order"), "key")
     hubs = bands.groupBy("band").agg(F.min(order).alias("low"), F.max(order).alias("high")).where("low.key != high.key")
+    bands = store(bands.join(hubs, "band").select("band", "key", "n", F.array("low.key", "high.key").alias("hubs")), "bands")
     pairs = (
-        bands.join(hubs, "band")
-        .select("key", F.explode(F.array("low.key", "high.key")).alias("hub"))
+        bands.select("key", F.explode("hubs").alias("hub"))
         .where("key != hub")
         .select(F.least("key", "hub").alias("a"), F.greatest("key", "hub").alias("b"))
         .distinct()

@@ -33,6 +33,11 @@ class PieceTable:
         self.table.add(span_hashes(code_hashes("".join(pieces)), end - size, end))
 
 
+# Sums over segmentations are kept times this factor for each character. Otherwise those of long words
+# of characters that are in no piece would be too small for a float and count as 0.
+GROWTH = 1000.0
+
+
 class Lattice(NamedTuple):
     """Edges of many words' lattices, ordered by end position and word."""
 
@@ -68,10 +73,11 @@ def build_lattice(words: list[str], pieces: PieceTable) -> Lattice:
 
 
 def forward(lattice: Lattice, probs: np.ndarray) -> np.ndarray:
-    """Probability of all segmentations up to each position, for each column of `probs`.
+    """Probability of all segmentations up to each position, times `GROWTH` ** position, for each column of `probs`.
 
     `probs` has a row for each piece and a last row for characters without one.
     """
+    grown = GROWTH ** np.arange(lattice.width + 1)
     alpha = np.zeros((lattice.words, lattice.width + 1, probs.shape[1]))
     alpha[:, 0] = 1
     bounds = np.searchsorted(lattice.end, np.arange(1, lattice.width + 2))
@@ -79,13 +85,14 @@ def forward(lattice: Lattice, probs: np.ndarray) -> np.ndarray:
         at = slice(bounds[t - 1], bounds[t])
         word = lattice.word[at]
         first = np.flatnonzero(np.diff(word, prepend=-1))
-        into = alpha[word, lattice.start[at]] * probs[lattice.piece[at]]
+        into = alpha[word, lattice.start[at]] * probs[lattice.piece[at]] * grown[t - lattice.start[at], None]
         alpha[word[first], t] = np.add.reduceat(into, first, axis=0)
     return alpha
 
 
 def backward(lattice: Lattice, probs: np.ndarray, at_end: np.ndarray) -> np.ndarray:
-    """Probability of all segmentations from each position on, times the value that a word has at its end."""
+    """Probability of all segmentations from each position on, times `GROWTH` ** length and the word's value `at_end`."""
+    grown = GROWTH ** np.arange(lattice.width + 1)
     beta = np.zeros((lattice.words, lattice.width + 1, probs.shape[1]))
     beta[np.arange(lattice.words), lattice.last] = at_end
     order = np.lexsort((lattice.word, -lattice.start))
@@ -95,7 +102,7 @@ def backward(lattice: Lattice, probs: np.ndarray, at_end: np.ndarray) -> np.ndar
         at = slice(bounds[t], bounds[t + 1])
         first = np.flatnonzero(np.diff(word[at], prepend=-1))
         if len(first):
-            out = beta[word[at], end[at]] * probs[piece[at]]
+            out = beta[word[at], end[at]] * probs[piece[at]] * grown[(end - start)[at], None]
             beta[word[at][first], lattice.width - 1 - t] += np.add.reduceat(out, first, axis=0)
     return beta
 
@@ -104,5 +111,6 @@ def expected_counts(lattice: Lattice, probs: np.ndarray, weight: np.ndarray) ->
     """How often each piece occurs, averaged over all segmentations; `weight` counts each word per column."""
     alpha = forward(lattice, probs)
     beta = backward(lattice, probs, weight / alpha[np.arange(lattice.words), lattice.last])
-    use = alpha[lattice.word, lattice.start] * probs[lattice.piece] * beta[lattice.word, lattice.end]
+    grown = GROWTH ** (lattice.end - lattice.start).astype(float)
+    use = alpha[lattice.word, lattice.start] * probs[lattice.piece] * beta[lattice.word, lattice.end] * grown[:, None]
     return np.stack([np.bincount(lattice.piece % len(probs), weights=u, minlength=len(probs)) for u in use.T], axis=1)

@@ -20,12 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailseg.llm.common import U64, Growing, HashTable, mix, prefix_hashes, span_hashes, text_chunks
-from retailseg.llm.pieces import WORD_START, PieceTable, backward, build_lattice
+from retailseg.llm.pieces import GROWTH, WORD_START, PieceTable, backward, build_lattice
 
 SAMPLES = 2
 # Below 1, rarer segmentations become more likely.
 SHARPNESS = 0.3
+# A worker forgets the units it has met beyond either bound; an edge takes 24 bytes.
 CACHED_UNITS = 600_000
+CACHED_EDGES = 4_000_000
 LONGEST_UNIT = 64
 NEVER = -np.inf
 
@@ -77,6 +79,7 @@ class Paths:
         lattice = build_lattice([u.replace(" ", WORD_START) for u in units], v.table)
         after = backward(lattice, v.probs, np.ones((len(units), 1)))[..., 0]
         share = v.probs[lattice.piece, 0] * after[lattice.word, lattice.end] / after[lattice.word, lattice.start]
+        share *= GROWTH ** (lattice.end - lattice.start).astype(float)
         order = np.lexsort((-share, lattice.start, lattice.word))
         word, start, end, piece, share = (x[order] for x in (lattice.word, lattice.start, lattice.end, lattice.piece, share))
         base = len(self.first) - 1 + np.cumsum(lattice.last) - lattice.last
@@ -135,7 +138,7 @@ class Sampler:
         number = self.graph.known.find(hashes)
         new = np.flatnonzero(number < 0)
         new = new[np.unique(hashes[new], return_index=True)[1]]
-        if self.graph.known.count + len(new) > CACHED_UNITS:
+        if self.graph.known.count + len(new) > CACHED_UNITS or len(self.graph.token) > CACHED_EDGES:
             self.graph.clear()
             new = np.unique(hashes, return_index=True)[1]
         if len(new):

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from retailseg.llm.common import store
 
-EMAIL = r"(?<![\w.%+-])[\w.%+-]++@(?:[A-Za-z0-9-]++\.)+[A-Za-z]{2,}"
+# Groups repeat a bounded number of times or possessively: each further repeat takes space on the stack.
+EMAIL = r"(?<![\w.%+-])[\w.%+-]++@(?:[A-Za-z0-9-]++\.){1,20}[A-Za-z]{2,}"
 SECRET = (
     r"(?<![A-Za-z0-9])(?:[0-9a-f]{32,}+|[0-9A-F]{32,}+|A[KS]IA[A-Z0-9]{16}|gh[opsru]_[A-Za-z0-9]{30,}+"
     r"|sk-[A-Za-z0-9_-]{20,}+|xox[abprs]-[A-Za-z0-9-]{10,}+)(?![A-Za-z0-9])"

@@ -9,7 +9,7 @@ import pytest
 from brute import ODD_TEXTS, segmentations
 
 from retailseg.llm import language_id
-from retailseg.llm.pieces import PieceTable, backward, build_lattice, expected_counts, forward
+from retailseg.llm.pieces import GROWTH, PieceTable, backward, build_lattice, expected_counts, forward
 
 PIECES = {p: n for n, p in enumerate(["a", "b", "ab", "ba", "aba", "bb", "abab"])}
 
@@ -21,8 +21,9 @@ def test_sums_and_expected_counts_over_all_segmentations():
     share = {p: probs[n, 0] for p, n in PIECES.items()}
     ways = [segmentations(w, share, 0.001) for w in words]
     total = [sum(w.values()) for w in ways]
-    assert forward(lattice, probs)[np.arange(4), lattice.last, 0] == pytest.approx(total)
-    assert backward(lattice, probs, np.ones((4, 1)))[:, 0, 0] == pytest.approx(total)
+    scaled = total * GROWTH ** lattice.last.astype(float)
+    assert forward(lattice, probs)[np.arange(4), lattice.last, 0] == pytest.approx(scaled)
+    assert backward(lattice, probs, np.ones((4, 1)))[:, 0, 0] == pytest.approx(scaled)
     weight = np.array([[2.0], [1.0], [3.0], [1.0]])
     expected = np.zeros(len(PIECES) + 1)
     for w, t, n in zip(ways, total, weight[:, 0], strict=True):
@@ -64,3 +65,16 @@ def test_copies_do_not_crowd_out_other_texts(spark, monkeypatch):
     once = spark.createDataFrame([(t, "xa") for t in texts], "text string, lang string")
     copied = spark.createDataFrame([(t, "xa") for t in texts + texts[:1] * 500], "text string, lang string")
     assert language_id.fit(copied).probs == pytest.approx(language_id.fit(once).probs)
+
+
+def test_long_runs_of_unknown_characters(spark):
+    """Such runs, in training and in prediction, leave all scores finite and ordinary texts as they are."""
+    runs = ["═" * 60, "a═" * 500, "𓀀" * 5000]
+    kinds = {"xa": made_up_language("aeioulnr", 1, 40), "xb": made_up_language("eiszkthd", 2, 40)}
+    rows = [(t, lang) for lang, texts in kinds.items() for t in texts[:30] + runs]
+    model = language_id.fit(spark.createDataFrame(rows, "text string, lang string"))
+    assert np.isfinite(model.probs).all()
+    unseen = [(t, lang) for lang, texts in kinds.items() for t in texts[30:]] + [(r, None) for r in runs]
+    found = language_id.identify(spark.createDataFrame(unseen, "text string, lang string"), model).collect()
+    assert all(0 <= r["score"] <= 1 for r in found)
+    assert all(r["lang"] in (None, r["lang_pred"]) for r in found)
