@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from retailseg.operators import baskets as B
 from retailseg.operators import history as H
 from retailseg.plans import tables as T
 from retailseg.sources import files as FS
@@ -29,3 +30,10 @@ def monthly_revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers whose segment changed between the two stored customer exports."""
     return H.segment_migration(T.scored_customers(spark, data_dir), T.read_table(spark, data_dir, "scored_customers_later"))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products that share invoices, for bundles and cross-selling."""
+    items = T.output_dir(spark, "invoice-products")
+    B.invoice_products(T.clean_invoice_lines(spark, data_dir)).write.parquet(items)
+    return B.product_pairs(spark.read.parquet(items))

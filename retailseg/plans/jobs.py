@@ -24,6 +24,7 @@ from retailseg.operators import features as FT
 from retailseg.operators import rfm as R
 from retailseg.plans import segmentation as S
 from retailseg.plans import tables as T
+from retailseg.plans.catalog import upsert
 from retailseg.plans.ingest import CLEAN_TABLE, CUSTOMER_TABLE, QUALITY_TABLE
 from retailseg.sources import files as FS
 from retailseg.sources.workbooks import workbook_rows_by_position
@@ -225,7 +226,8 @@ def load_catalog(
     spark.sql(CATALOG_CUSTOMERS.format(db=database, location=os.path.join(location, "customers_rfm_scored")))
     lines = curated_lines(clean)
     target = spark.table(f"{database}.transactions_clean")
-    lines.select(*target.columns).write.insertInto(f"{database}.transactions_clean")
+    # The lines are a whole extract, so a second load takes the place of the first.
+    lines.select(*target.columns).write.insertInto(f"{database}.transactions_clean", overwrite=True)
     repeats = scored.groupBy("CustomerID").count().filter(F.col("count") > 1).agg(
         F.count(F.lit(1)).alias("keys"), F.sum("count").alias("rows")
     ).first()
@@ -238,8 +240,7 @@ def load_catalog(
         F.col("country").alias("Country"),
         "Recency", "Frequency", "Monetary", "cluster", "segment_name",
     )
-    cust_target = spark.table(f"{database}.customers_rfm_scored")
-    customers.select(*cust_target.columns).write.insertInto(f"{database}.customers_rfm_scored")
+    upsert(spark, f"{database}.customers_rfm_scored", customers, "CustomerID")
     return spark.table(f"{database}.transactions_clean")
 
 

@@ -28,6 +28,7 @@ SCORED_TABLE = "customers_rfm_scored"
 MODEL_DIR = "model"
 K_RANGE = tuple(range(2, 11))
 FALLBACK_K = 4
+ALL_LOGGED = (True, True, True)
 SCORED_COLUMNS = ("CustomerID", "Recency", "Frequency", "Monetary", "country", "cluster", "segment_name")
 
 
@@ -46,18 +47,19 @@ def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @dataclass
 class Features:
-    """Scaled points (checkpointed) and the statistics that scaled them."""
+    """Scaled points (checkpointed), the statistics that scaled them and whether each feature was logged before."""
 
     points: DataFrame
     stats: FT.ScalerStats
+    logged: tuple[bool, ...] = ALL_LOGGED
 
 
 def scaled_features(rfm: DataFrame, fm_only: bool = False) -> Features:
     """log(1 + x) of R, F, M (of F and M only with ``fm_only``), standardised."""
-    logged = (False, True, True) if fm_only else None
+    logged = (False, True, True) if fm_only else ALL_LOGGED
     feats = FT.log_features(rfm, logged=logged)
     scaled, stats = FT.standardize(feats)
-    return Features(KM.materialize(scaled), stats)
+    return Features(KM.materialize(scaled), stats, logged)
 
 
 @dataclass
@@ -71,6 +73,7 @@ class Segmentation:
     names: DataFrame
     k: int
     silhouette: float | None = None
+    logged: tuple[bool, ...] = ALL_LOGGED
 
 
 def _fit(points: DataFrame, k: int, method: str, seed: int, n_init: int) -> tuple[DataFrame, KM.Centroids]:
@@ -127,7 +130,7 @@ def segment(
         names = SG.segment_names_by_cluster(labels)
     names = stage(names, "names")
     scored = SG.label_customers(labels, names).select(*SCORED_COLUMNS)
-    return Segmentation(scored, assigned, feats.stats, cents, names, k)
+    return Segmentation(scored, assigned, feats.stats, cents, names, k, logged=feats.logged)
 
 
 def with_silhouette(seg: Segmentation) -> Segmentation:
@@ -166,8 +169,10 @@ def k_table(spark: SparkSession, scores: list[tuple[int, float | None]]) -> Data
 
 
 def write_model(spark: SparkSession, seg: Segmentation, folder: str) -> None:
-    """Scaler statistics, centroids and names as three small Parquet tables."""
-    FS.write_parquet(FT.scaler_table(spark, seg.stats), os.path.join(folder, "scaler"))
+    """Scaler statistics with the logged features, centroids and names as three small Parquet tables."""
+    logged = F.create_map(*(F.lit(x) for pair in zip(seg.stats.columns, seg.logged, strict=True) for x in pair))
+    scaler = FT.scaler_table(spark, seg.stats).withColumn("logged", logged[F.col("feature")])
+    FS.write_parquet(scaler, os.path.join(folder, "scaler"))
     FS.write_parquet(KM.centroid_table(spark, seg.centroids), os.path.join(folder, "centroids"))
     FS.write_parquet(seg.names.select("cluster", "segment_name"), os.path.join(folder, "names"))
 
@@ -177,6 +182,7 @@ class StoredModel:
     stats: FT.ScalerStats
     centroids: KM.Centroids
     names: DataFrame
+    logged: tuple[bool, ...]
 
 
 def load_model(spark: SparkSession, folder: str) -> StoredModel:
@@ -188,7 +194,7 @@ def load_model(spark: SparkSession, folder: str) -> StoredModel:
     cents = sorted(spark.read.parquet(os.path.join(folder, "centroids")).collect(), key=lambda r: r["cluster"])
     centroids = [(r["c_recency"], r["c_frequency"], r["c_monetary"]) for r in cents]
     names = spark.read.parquet(os.path.join(folder, "names"))
-    return StoredModel(stats, centroids, names)
+    return StoredModel(stats, centroids, names, tuple(by[c]["logged"] for c in cols))
 
 
 def model_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -206,7 +212,7 @@ def model_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_with_model(rfm: DataFrame, model: StoredModel) -> DataFrame:
     """Label customers with a stored model: its statistics, nearest stored centroid, stored name."""
-    feats = FT.log_features(rfm)
+    feats = FT.log_features(rfm, logged=model.logged)
     scaled = FT.apply_scaler(feats, model.stats)
     assigned = KM.assign(scaled, model.centroids).select("CustomerID", "cluster")
     labelled = rfm.join(assigned, "CustomerID")
@@ -336,11 +342,17 @@ def model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary_table(spark, seg.scored.count(), 4, seg.silhouette)
 
 
-def segment_customers(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 4) -> DataFrame:
-    """Four named segments from the lowest-cost of ten seeded k-means fits; reports stored."""
+def segment_customers(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 4, silhouette: bool = False
+) -> DataFrame:
+    """Four named segments from the lowest-cost of ten seeded k-means fits; reports stored.
+
+    The stored summary has the exact silhouette only on request: its cost grows
+    with the square of the number of customers.
+    """
     base = T.output_dir(spark, "segments", out_dir)
-    seg = with_silhouette(segment(customer_rfm(spark, data_dir), k))
-    write_reports(seg, base)
+    seg = segment(customer_rfm(spark, data_dir), k)
+    write_reports(with_silhouette(seg) if silhouette else seg, base)
     return spark.read.parquet(os.path.join(base, SCORED_TABLE))
 
 

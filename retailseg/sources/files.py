@@ -87,7 +87,8 @@ def read_transactions(
 
     The format follows the lower-cased file extension (for a folder, that of
     its files), or ``fmt`` when given: headed CSV or Parquet. Workbooks are
-    read by :func:`retailseg.sources.workbooks.read_workbook_folder`. Any other
+    read by :func:`retailseg.sources.workbooks.read_workbook_folder`, and CSV files
+    with different headers by :func:`retailseg.sources.extracts.read_mixed_extracts`. Any other
     extension fails with an error naming the path.
     """
     kind = fmt.lower() if fmt else None
@@ -110,7 +111,9 @@ def read_transactions(
             raise UnsupportedFormatError(f"cannot read mixed or no formats {sorted(kinds)} at {path}")
         kind = kinds.pop()
     if kind == "csv":
-        raw = csv_reader(spark, multi_line).option("recursiveFileLookup", "true").csv(path)
+        # With files of different headers, reading fails instead of mixing up columns.
+        reader = csv_reader(spark, multi_line).option("enforceSchema", "false")
+        raw = reader.option("recursiveFileLookup", "true").csv(path)
         return _text_cleanup(raw)
     if kind == "parquet":
         raw = spark.read.option("recursiveFileLookup", "true").parquet(path)
