@@ -202,3 +202,8 @@ class Growing:
         self._all[self._size : end] = values
         self._size = end
         return self._all[:end]
+
+    def cut(self, size: int) -> np.ndarray:
+        """Forget all but the first `size` values; returns these."""
+        self._size = size
+        return self._all[:size]

@@ -25,7 +25,7 @@ from retailseg.llm.pieces import GROWTH, WORD_START, PieceTable, backward, build
 SAMPLES = 2
 # Below 1, rarer segmentations become more likely.
 SHARPNESS = 0.3
-# A worker forgets the units it has met beyond either bound; an edge takes 24 bytes.
+# Beyond either bound a worker forgets the rarer units it has met; an edge takes 24 bytes.
 CACHED_UNITS = 600_000
 CACHED_EDGES = 4_000_000
 LONGEST_UNIT = 64
@@ -70,6 +70,19 @@ class Paths:
         # `first` has one more value than there are nodes, the end of the last node's edges.
         self._extend(first=np.zeros(1), **{n: np.zeros(0) for n in self.KINDS if n != "first"})
 
+    def forget(self) -> None:
+        """Keep only the units that were met first, up to half of either bound: these are the most frequent."""
+        units = int(np.searchsorted(self.first[self.start], CACHED_EDGES // 2))
+        units = min(units, CACHED_UNITS // 2, len(self.start) - 1)
+        used = np.flatnonzero((self.known.numbers >= 0) & (self.known.numbers < units))
+        hashes = self.known.hashes[used[np.argsort(self.known.numbers[used])]]
+        self.known = HashTable(CACHED_UNITS)
+        self.known.add(hashes)
+        nodes = int(self.start[units])
+        edges = int(self.first[nodes])
+        for name, column in self._columns.items():
+            setattr(self, name, column.cut({"start": units, "first": nodes + 1}.get(name, edges)))
+
     def _extend(self, **values: np.ndarray) -> None:
         for name, new in values.items():
             setattr(self, name, self._columns[name].extend(new))
@@ -139,8 +152,13 @@ class Sampler:
         new = np.flatnonzero(number < 0)
         new = new[np.unique(hashes[new], return_index=True)[1]]
         if self.graph.known.count + len(new) > CACHED_UNITS or len(self.graph.token) > CACHED_EDGES:
-            self.graph.clear()
-            new = np.unique(hashes, return_index=True)[1]
+            if self.graph.known.count:
+                self.graph.forget()
+            new = np.flatnonzero(self.graph.known.find(hashes) < 0)
+            new = new[np.unique(hashes[new], return_index=True)[1]]
+            if self.graph.known.count + len(new) > CACHED_UNITS:
+                self.graph.clear()
+                new = np.unique(hashes, return_index=True)[1]
         if len(new):
             text = data.tobytes()
             spans = zip(units[new].tolist(), ends[new].tolist(), strict=True)

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from brute import ODD_TEXTS
 
+from retailseg.llm import sampled_encoding
 from retailseg.llm.sampled_encoding import decode, sample_encodings
 
 
@@ -33,3 +35,24 @@ def test_first_sample_follows_the_probabilities(spark):
     assert sum(prob.values()) <= 1.0001
     for ids, n in first.most_common(4):
         assert n / 4000 == pytest.approx(prob[ids], abs=0.04)
+
+
+def test_forgetting_units_changes_no_sample(monkeypatch):
+    """Made-up words, more than the bounds allow: paths hold the same tokens as with room for all."""
+    texts = [" ".join(f"w{(i * 37 + j) % 900}" for j in range(60)).encode() for i in range(40)]
+
+    def tokens():
+        sampler = sampled_encoding.Sampler(sampled_encoding.Paths(vocabulary), 2)
+        out = []
+        for text in texts:
+            data, offsets = np.frombuffer(text, dtype=np.uint8), np.array([0, len(text)])
+            for found, path, _, _ in sampler.draw(data, offsets, np.array([5], dtype=np.uint64)):
+                out.append(sampler.tokens(path, found, 1).to_pylist())
+        return out
+
+    vocabulary = sampled_encoding.Vocabulary(sampled_encoding._path(None), sampled_encoding.SHARPNESS)
+    whole = tokens()
+    monkeypatch.setattr(sampled_encoding, "CACHED_EDGES", 2000)
+    assert tokens() == whole
+    monkeypatch.setattr(sampled_encoding, "CACHED_UNITS", 100)
+    assert tokens() == whole
