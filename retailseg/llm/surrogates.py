@@ -11,6 +11,8 @@ runs as Spark SQL expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,6 +57,11 @@ SYLLABLES = {
 }
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)` with the value computed once, not again for each character whose replacement refers to it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def _number(stream: Column, at: Column | int, digits: int = 4) -> Column:
     """A whole number from some hexadecimal digits of the stream, counted from 0 and wrapping at 120."""
     start = (F.lit(at) * digits) % 120 + 1
@@ -79,10 +86,15 @@ def _same_shape(value: Column, stream: Column, fixed: Column) -> Column:
     return F.array_join(F.transform(F.split(value, ""), replace), "")
 
 
-def _parts(value: Column, names: Column | None = None) -> Column:
+def _bare(names: Column | str) -> Column:
+    return F.transform(names, lambda n: F.substring_index(n, " ", -1))
+
+
+def _parts(value: Column, names: Column | None = None, bare: Column | None = None) -> Column:
     """What of a found value gets surrogates of its own: the value, or each name in it with its role.
 
-    The role of a name follows from its place after a title; without a title, from `names`, those of the text.
+    The role of a name follows from its place after a title; without a title, from `names`, those of the text,
+    which `bare` holds without their roles.
     """
     words = F.split(value, " ")
     role = F.when(words[0].rlike(rf"^(?:{MALE})\.?$"), "his ").otherwise("her ")
@@ -92,7 +104,7 @@ def _parts(value: Column, names: Column | None = None) -> Column:
         return F.when(word.rlike(KEPT), word).otherwise(named)
 
     def known(word: Column) -> Column:
-        return F.get(F.filter(names, lambda n: F.substring_index(n, " ", -1) == word), 0)
+        return F.get(names, F.array_position(bare, word).cast("int") - 1)
 
     titled = F.when(words[0].rlike(TITLE), F.transform(words, part))
     if names is None:
@@ -106,8 +118,8 @@ def _with_names(docs: DataFrame, text: str) -> DataFrame:
     # Sorted, so that a word that is both a family and a first name counts as the former.
     names = F.array_sort(F.array_distinct(F.filter(parts, lambda p: ~p.rlike(KEPT))))
     docs = docs.withColumn("_names", F.when(F.col(text).rlike(f"{MALE}|{FEMALE}"), names))
-    words = F.array_join(F.transform("_names", lambda n: F.substring_index(n, " ", -1)), "|")
-    again = F.concat(F.lit(PATTERN + r"|(?<!\p{L})(?:"), words, F.lit(")(?: (?:"), words, F.lit(r")){0,3}(?![\p{L}\p{M}])"))
+    words = F.array_join(_bare("_names"), "|")
+    again = F.concat(F.lit(PATTERN + r"|(?<!\p{L})(?=\p{Lu})(?:"), words, F.lit(")(?: (?:"), words, F.lit(r")){0,3}(?![\p{L}\p{M}])"))
     return docs.withColumn("_pattern", F.when(F.size("_names") > 0, again).otherwise(F.lit(PATTERN)))
 
 
@@ -130,12 +142,16 @@ def _name(value: Column, stream: Column, attempt: Column) -> Column:
 
 def surrogate(value: Column, key: str, attempt: Column) -> Column:
     """The surrogate of a part of a found value; another attempt gives another surrogate."""
-    stream = F.sha2(F.concat_ws("|", F.lit(key), attempt, value), 512)
+    return _once(F.sha2(F.concat_ws("|", F.lit(key), attempt, value), 512), lambda stream: _drawn(value, stream, attempt))
+
+
+def _drawn(value: Column, stream: Column, attempt: Column) -> Column:
+    """The surrogate that a stream of hexadecimal digits gives for a part of a found value."""
     local = F.substring_index(value, "@", 1)
     domain = F.concat(*(F.char(F.lit(97) + _number(stream, 20 + i) % 26) for i in range(5)))
     email = F.concat(_same_shape(local, stream, F.lit(0)), F.lit("@"), domain, F.lit(".example."), _pick("com net org", stream, 26))
     ip = F.concat_ws(".", *((_number(stream, i) % 254 + 1).cast("string") for i in range(4)))
-    hexadecimal = F.substring(F.repeat(stream, 1000), F.lit(1), F.length(value))
+    hexadecimal = F.substring(F.repeat(stream, (F.length(value) / 128).cast("int") + 1), F.lit(1), F.length(value))
     country = r"^(\+\d{1,3}(?=[ .(-])|\+|[A-Z]{2}(?=\d\d)|A[KS]IA|gh[opsru]_|sk-|xox[abprs]-"
     trunk = r"|\(?0(?!\d\d-\d\d-)|[18](?=[ .-]?\(|[ .-]\d{3}[ .-]\d{3}[ .-])|)"
     country_code = F.length(F.regexp_extract(value, country + trunk, 1))
@@ -145,7 +161,7 @@ def surrogate(value: Column, key: str, attempt: Column) -> Column:
         .when(value.rlike(r"^\d+\.\d+\.\d+\.\d+$"), ip)
         .when(value.rlike(r"^[0-9a-f]{32,}$"), hexadecimal)
         .when(value.rlike(r"^[0-9A-F]{32,}$"), F.upper(hexadecimal))
-        .otherwise(_same_shape(value, stream, country_code))
+        .otherwise(_once(country_code, lambda fixed: _same_shape(value, stream, fixed)))
     )
 
 
@@ -181,8 +197,8 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
     columns = [c for c in docs.columns if c != "n_replaced"]
     body = F.col(text)
     docs = _with_names(docs, text)
-    found = F.when(body.rlike(HINT), F.regexp_extract_all(body, F.col("_pattern"), F.lit(0)))
-    found = F.transform(found, lambda v: _parts(v, F.col("_names")))
+    found_values = F.when(body.rlike(HINT), F.regexp_extract_all(body, F.col("_pattern"), F.lit(0)))
+    found = _once(_bare("_names"), lambda bare: F.transform(found_values, lambda v: _parts(v, F.col("_names"), bare)))
     parts = F.filter(F.flatten(found), lambda p: ~p.rlike(KEPT))
     values = docs.select(F.explode(parts).alias("value")).distinct()
     moved = _attempts(values, key)
