@@ -37,7 +37,7 @@ LOCAL_PHONE = (
 NATIONAL = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
 MALE, FEMALE = r"Mr|Herr|Monsieur|Señor|господин", r"Mrs|Ms|Frau|Madame|Señora|госпожа"
 WORD, INITIALS = r" \p{Lu}(?:[\p{L}\p{M}]|['’-](?=\p{Lu}))++", r"(?: \p{Lu}\.){0,3}"
-NAME = rf"(?<!\p{{L}})(?:{MALE}|{FEMALE})\.?{INITIALS}{WORD}(?:{INITIALS}{WORD})?"
+NAME = rf"(?<!\p{{L}})(?:{MALE}|{FEMALE})\.?{INITIALS}{WORD}(?:{INITIALS}(?! (?:{MALE}|{FEMALE})(?!\p{{L}})){WORD})?"
 TITLE = rf"^(?:{MALE}|{FEMALE})\.?$"
 # Parts of a name that stay.
 KEPT = rf"{TITLE}|^\p{{Lu}}\.$"
