@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from retailseg.operators import rfm as R
+
 REVENUE = "decimal(38,8)"
 
 
@@ -52,3 +54,35 @@ def segment_migration(earlier: DataFrame, later: DataFrame) -> DataFrame:
     )
     moved = old.join(new, "CustomerID").where("old_segment != new_segment")
     return moved.groupBy("old_segment", "new_segment").agg(F.count("*").alias("customers"))
+
+
+def customers_by_month(clean: DataFrame) -> DataFrame:
+    """Recency, frequency and monetary value of each customer at the end of each month, from its first purchase on.
+
+    `who` holds the CustomerID and the Month. Months without any clean line are left out. Each month's figures
+    follow from running totals per customer, so that lines are read once however many months there are.
+    """
+    lines = clean.select("CustomerID", "InvoiceNo", "InvoiceDate", "LineTotal", month_of_invoice().alias("Month"))
+    spend = lines.groupBy("CustomerID", "Month").agg(F.max("InvoiceDate").alias("last"), F.sum("LineTotal").alias("spend"))
+    # An invoice counts in the first month in which the customer has it.
+    invoices = lines.where("InvoiceNo is not null").groupBy("CustomerID", "InvoiceNo").agg(F.min("Month").alias("Month"))
+    invoices = invoices.groupBy("CustomerID", "Month").agg(F.count("*").alias("invoices"))
+    months = lines.groupBy("Month").agg((F.max("InvoiceDate") + R.one_day()).alias("snapshot"))
+    # One entry for each calendar month.
+    calendar = months.agg(F.collect_list(F.struct("Month", "snapshot"))).scalar()
+
+    in_order = Window.partitionBy("CustomerID").orderBy("Month")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    totals = spend.join(invoices, ["CustomerID", "Month"], "left").select(
+        "CustomerID",
+        "Month",
+        "last",
+        F.lead("Month").over(in_order).alias("next"),
+        F.coalesce(F.sum("invoices").over(so_far), F.lit(0)).alias("Frequency"),
+        F.sum("spend").over(so_far).alias("Monetary"),
+    )
+    totals = totals.withColumn("calendar", calendar)
+    until = F.filter("calendar", lambda m: (m["Month"] >= F.col("Month")) & (F.isnull("next") | (m["Month"] < F.col("next"))))
+    return totals.withColumn("at", F.explode(until)).select(
+        F.struct("CustomerID", "at.Month").alias("who"), R.whole_days(F.col("last"), F.col("at.snapshot")).alias("Recency"), "Frequency", "Monetary"
+    )

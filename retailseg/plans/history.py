@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from retailseg.operators import baskets as B
+from retailseg.operators import features as FT
 from retailseg.operators import history as H
+from retailseg.operators import kmeans as KM
+from retailseg.plans import segmentation as S
 from retailseg.plans import tables as T
 from retailseg.sources import files as FS
 
@@ -37,3 +41,12 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     items = T.output_dir(spark, "invoice-products")
     B.invoice_products(T.clean_invoice_lines(spark, data_dir)).write.parquet(items)
     return B.product_pairs(spark.read.parquet(items))
+
+
+def segment_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers per segment at the end of each month, all judged by the reproducible model of the whole history."""
+    model = S.segment(S.customer_rfm(spark, data_dir), 4, method="deterministic")
+    features = FT.log_features(H.customers_by_month(T.clean_invoice_lines(spark, data_dir)), key="who")
+    assigned = KM.assign(FT.apply_scaler(features, model.stats, keep=("who",)), model.centroids)
+    sizes = assigned.groupBy("who.Month", "cluster").agg(F.count("*").alias("customers"))
+    return sizes.join(model.names, "cluster").select("Month", "segment_name", "customers")

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from retailseg.functions.percentiles import exact_percentiles
 from retailseg.operators import history as H
-from retailseg.plans import jobs
+from retailseg.operators import rfm as R
+from retailseg.plans import history, jobs, segmentation
 from retailseg.plans import tables as T
 from retailseg.sources.workbooks import scan_workbooks
 
@@ -69,3 +70,23 @@ def test_exact_percentiles_with_ties_and_nulls(spark, accuracy):
     found = exact_percentiles(spark.createDataFrame(data, "g int, v double"), ["g"], ["v"], [0.0, 0.25, 0.5, 0.99], accuracy=accuracy)
     expected = {(g, j): float(np.percentile(v, 100 * p)) for g, v in values.items() for j, p in enumerate([0, 0.25, 0.5, 0.99])}
     assert {(r["g"], r["j"]): r["value"] for r in found.collect()} == pytest.approx(expected)
+
+
+def test_customers_by_month_equal_figures_over_the_lines_so_far(spark):
+    data = [(1, "5", "2023-01-31 23:00", 2), (1, "5", "2023-02-01 01:00", 3), (1, "6", "2023-04-09", 1), (2, "7", "2023-02-11", 4), (2, None, "2023-02-12", 4)]
+    data += [(3, "8", "2023-04-30 12:00", 5), (3, "8", "2023-04-30 12:00", 5)]
+    clean = spark.createDataFrame(data, "CustomerID long, InvoiceNo string, d string, t long").select(
+        "CustomerID", "InvoiceNo", F.col("d").cast("timestamp_ntz").alias("InvoiceDate"), F.lit("FR").alias("Country"), F.col("t").cast("decimal(37,8)").alias("LineTotal")
+    )
+    expected = []
+    for month, end in (("2023-01-01", "2023-02-01"), ("2023-02-01", "2023-03-01"), ("2023-04-01", "2023-05-01")):
+        for r in R.build_rfm(clean.where(f"InvoiceDate < '{end}'")).collect():
+            expected.append((r[0], dt.date.fromisoformat(month), r[1], r[2], r[3]))
+    assert rows(H.customers_by_month(clean).select("who.*", "Recency", "Frequency", "Monetary")) == sorted(expected, key=repr)
+
+
+def test_last_month_of_segment_history_is_the_segmentation(spark, small_dir):
+    found = history.segment_history(spark, small_dir).collect()
+    last = max(r["Month"] for r in found)
+    sizes = segmentation.segment_customers_deterministic(spark, small_dir).groupBy("segment_name").count()
+    assert {r["segment_name"]: r["customers"] for r in found if r["Month"] == last} == dict(map(tuple, sizes.collect()))
