@@ -6,6 +6,9 @@ import random
 
 from brute import ODD_TEXTS, rule_counts
 
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
 from retailseg.llm.quality import COUNTS, judge_quality
 
 LABELS = "doc_id long, quality int"
@@ -32,3 +35,14 @@ def test_texts_unlike_the_trusted_ones_are_dropped(spark):
     found = {r["doc_id"]: r["kept"] for r in judge_quality(spark.createDataFrame(rows, "doc_id long, text string"), labels).collect()}
     assert len(found) == 220
     assert all(found[i] for i in range(200)) and not any(found[1000 + i] for i in range(20))
+
+
+def test_every_trusted_text_counts(spark):
+    # Made-up texts. The last thousand by hash have words of their own, as have a few texts without a label.
+    place = F.row_number().over(Window.orderBy(F.xxhash64("doc_id"), "doc_id"))
+    labelled = spark.range(21_000).withColumnRenamed("id", "doc_id").withColumn("rare", place > 20_000)
+    others = spark.range(50_000, 50_005).select(F.col("id").alias("doc_id"), F.lit(True).alias("rare"))
+    words = F.expr("concat_ws(' ', transform(sequence(1, 60), i -> concat(if(rare, 'late', 'word'), pmod(hash(doc_id, i), 40))))")
+    docs = labelled.union(others).repartition(4).select("doc_id", words.alias("text"))
+    found = judge_quality(docs, labelled.select("doc_id", F.lit(1).alias("quality")))
+    assert found.where("doc_id >= 50000 and abs(ratio) < 0.1").count() == 5
