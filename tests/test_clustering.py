@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from retailseg.operators import distance_sums
 from retailseg.operators import kmeans as KM
 from retailseg.operators import silhouette as SL
 
@@ -100,3 +101,16 @@ def test_sampled_silhouette_is_exact_at_or_below_sample_size(spark):
     assert small["sampled"] is False and small["silhouette"] == pytest.approx(exact, abs=1e-12)
     est = SL.silhouette_sampled(assigned, sample_size=60, tile_rows=16).first()
     assert est["sampled"] is True and abs(est["silhouette"] - exact) < 0.1
+
+
+def test_silhouette_of_many_points_equals_that_of_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(SL, "TILED_POINTS", 1000)
+    monkeypatch.setattr(distance_sums, "LEAF_POINTS", 20)
+    df, x = points(spark, n=1500, seed=8)
+    assigned, _ = KM.deterministic_kmeans(df, 4)
+    lab = np.array([r["cluster"] for r in assigned.orderBy("CustomerID").collect()])
+    exact = brute_silhouette(x, lab)
+    assert SL.silhouette_score(assigned).first()["silhouette"] == pytest.approx(exact, abs=1e-7)
+    assert SL.silhouette_many(assigned, ["cluster"]) == pytest.approx([exact], abs=1e-7)
+    est = SL.silhouette_sampled(assigned, sample_size=700).first()
+    assert est["sampled"] is True and abs(est["silhouette"] - exact) < 0.05
