@@ -116,3 +116,18 @@ def test_recency_counts_whole_days(spark):
     got = {r["CustomerID"]: r["recency_days"] for r in R.build_rfm(clean).collect()}
     # snapshot 2023-01-04 00:01; customer 5 is 2 days and 2 minutes before it
     assert got == {5: 2, 6: 1}
+
+
+def test_the_customer_table_reads_the_lines_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    line = (1, "A1", dt.datetime(2023, 1, 5, 10), Decimal(2), "France")
+    lines = spark.createDataFrame([line] * 7, "CustomerID long, InvoiceNo string, InvoiceDate timestamp_ntz, LineTotal decimal(37,8), Country string")
+    customers = R.build_rfm(lines.mapInPandas(counted, lines.schema)).collect()
+    assert [tuple(c) for c in customers] == [(1, 1, 1, Decimal(14), "France")]
+    assert read.value == 7
