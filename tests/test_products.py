@@ -76,3 +76,16 @@ def test_recommendations(spark):
         expected |= {(who, i + 1): (p, -s) for i, (s, p) in enumerate(best)}
     assert {(r["CustomerID"], r["rank"]): r["StockCode"] for r in found} == {k: p for k, (p, _) in expected.items()}
     assert {(r["CustomerID"], r["rank"]): r["score"] for r in found} == pytest.approx({k: s for k, (_, s) in expected.items()})
+
+
+def test_recommendations_from_several_blocks(spark, monkeypatch):
+    """Every customer owns one of 30 products that are all alike, so the lowest other codes are best; no row is made for each score."""
+    codes = [f"p{i:02}" for i in range(30)]
+    owned = spark.createDataFrame([(i, codes[i % 30]) for i in range(60)], "CustomerID long, product string")
+    pairs = spark.createDataFrame([(a, b, 0.25, 1.0) for a, b in combinations(codes, 2)], "product_a string, product_b string, share_a double, share_b double")
+    monkeypatch.setattr(PR, "BLOCK_CUSTOMERS", 25, raising=False)
+    monkeypatch.setattr(PR, "BLOCK_OFFERS", 8, raising=False)
+    found = PR.recommended_products(owned, pairs, 3)
+    expected = {(i, rank, code, 0.5) for i in range(60) for rank, code in enumerate([c for c in codes if c != codes[i % 30]][:3], 1)}
+    assert {tuple(r) for r in found.collect()} == expected and found.count() == 180
+    assert "FlatMapCoGroupsInArrow" in found._jdf.queryExecution().toString()
