@@ -3,6 +3,9 @@
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
+from retailseg.functions import parsing as P
 from retailseg.operators import cleaning as C
 
 HEADER = ["InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice", "CustomerID", "Country"]
@@ -58,3 +61,13 @@ def test_missing_invoice_becomes_text_nan(spark):
         [(None, "A", "x", "1", "2023-01-05 10:00:00", "1", "1", "UK")], ", ".join(f"`{h}` string" for h in HEADER)
     )
     assert C.typed_transactions(raw).first()["InvoiceNo"] == "nan"
+
+
+def test_undecodable_bytes_go_without_a_pattern(spark):
+    # Made-up texts: a replacement character, a lone lead byte and a cut-off three-byte character.
+    texts = [(bytearray("café �mug".encode()),), (bytearray(b"red\xc3 bowl"),), (bytearray(b"tin\xe2\x82"),), (None,)]
+    raw = spark.createDataFrame(texts, "b binary").select(F.col("b").cast("string").alias("t"))
+    out = raw.select(P.strip_replacement_chars("t").alias("t"))
+    assert [r["t"] for r in out.collect()] == ["café mug", "red bowl", "tin", None]
+    # A pattern decodes and copies every text, which took longer than all other typing.
+    assert "regexp" not in out._jdf.queryExecution().toString()
