@@ -131,3 +131,19 @@ def test_the_customer_table_reads_the_lines_once(spark):
     customers = R.build_rfm(lines.mapInPandas(counted, lines.schema)).collect()
     assert [tuple(c) for c in customers] == [(1, 1, 1, Decimal(14), "France")]
     assert read.value == 7
+
+
+def test_an_invoice_of_several_countries_counts_once_without_growing_buffers(spark):
+    at = dt.datetime(2023, 1, 5, 10)
+    lines = [
+        (1, "A1", at, Decimal(2), "France"),
+        (1, "A1", at, Decimal(3), "Spain"),
+        (1, "A2", at, Decimal(4), "Spain"),
+        (1, None, at, Decimal(5), None),
+        (2, None, at, Decimal(6), None),
+    ]
+    clean = spark.createDataFrame(lines, "CustomerID long, InvoiceNo string, InvoiceDate timestamp_ntz, LineTotal decimal(37,8), Country string")
+    per = R._per_customer(clean)
+    assert sorted(map(tuple, per.collect())) == [(1, at, 2, Decimal(14), "Spain"), (2, at, 0, Decimal(6), None)]
+    # An object aggregate keeps a map of countries for each customer.
+    assert "ObjectHashAggregate" not in per._jdf.queryExecution().toString()

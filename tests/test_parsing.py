@@ -71,3 +71,9 @@ def test_undecodable_bytes_go_without_a_pattern(spark):
     assert [r["t"] for r in out.collect()] == ["café mug", "red bowl", "tin", None]
     # A pattern decodes and copies every text, which took longer than all other typing.
     assert "regexp" not in out._jdf.queryExecution().toString()
+
+
+def test_second_60_is_the_next_minute(spark):
+    rows = [(t,) for t in ("2023-01-05 10:59:60", "2023-01-05 24:00:00", "2023-01-05 10:00:61", "2023-01-05T10:00:00", " 2023-01-05 10:00:59 ")]
+    got = [r[0] for r in spark.createDataFrame(rows, "t string").select(P.to_timestamp_ntz("t")).collect()]
+    assert got == [dt.datetime(2023, 1, 5, 11, 0), None, None, None, dt.datetime(2023, 1, 5, 10, 0, 59)]
