@@ -82,3 +82,13 @@ def test_catalog_rejects_repeated_customer(spark, small_dir):
         jobs.load_catalog(spark, clean, scored, db, base)
     assert spark.table(f"{db}.customers_rfm_scored").count() == 0
     assert spark.table(f"{db}.transactions_clean").count() == clean.count()
+
+
+def test_a_long_table_is_cut_into_several_csv_files(spark, out_dir):
+    rows = FS.ROWS_PER_CSV_FILE + 5
+    path = os.path.join(out_dir, "t")
+    FS.write_table(spark.range(rows).coalesce(1), path)
+    back = FS.read_table_text(spark, path)
+    per_file = [r["count"] for r in back.groupBy(F.input_file_name()).count().collect()]
+    assert sorted(per_file) == [5, FS.ROWS_PER_CSV_FILE]
+    assert back.agg(F.count_distinct("id")).first()[0] == rows
