@@ -77,3 +77,11 @@ def test_second_60_is_the_next_minute(spark):
     rows = [(t,) for t in ("2023-01-05 10:59:60", "2023-01-05 24:00:00", "2023-01-05 10:00:61", "2023-01-05T10:00:00", " 2023-01-05 10:00:59 ")]
     got = [r[0] for r in spark.createDataFrame(rows, "t string").select(P.to_timestamp_ntz("t")).collect()]
     assert got == [dt.datetime(2023, 1, 5, 11, 0), None, None, None, dt.datetime(2023, 1, 5, 10, 0, 59)]
+
+
+def test_a_filter_does_not_parse_dates_again(spark, capsys):
+    lines = spark.createDataFrame([("1", "A", "a", "2", "2023-01-31 10:00:00", "1.5", "7", "France")], list(C.A.CANONICAL))
+    clean = C.clean_transactions(lines)
+    assert [r.InvoiceDate for r in clean.collect()] == [dt.datetime(2023, 1, 31, 10)]
+    clean.explain()
+    assert capsys.readouterr().out.count("try_make_timestamp_ntz") == 1
