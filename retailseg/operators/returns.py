@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from retailseg.functions import parsing as P
 from retailseg.operators import cleaning as C
+from retailseg.session import materialize
 
 COLUMNS = ["CustomerID", "InvoiceNo", "InvoiceDate", "StockCode", "Quantity", "UnitPrice"]
 PRODUCT = ["CustomerID", "StockCode"]
@@ -23,13 +24,16 @@ def settle_returns(typed: DataFrame) -> DataFrame:
 
     Purchases pile up and returns take from the top. So the units left of a purchase are those that lie below
     the lowest level which the pile reaches after it. Levels are summed within each day and then over the days,
-    so that a product bought very often by one customer is spread over many tasks.
+    so that a product bought very often by one customer is spread over many tasks. Only products that the
+    customer gave back at some time have a pile; other purchases stay as they are.
     """
     lines = typed.withColumn("StockCode", F.upper(F.trim("StockCode")))
-    bought = lines.where(C.valid_condition()).select(*COLUMNS)
-    coded = F.coalesce(F.col("StockCode") != "", F.lit(False))
-    returned = lines.where(P.is_cancellation("InvoiceNo") & F.col("InvoiceDate").isNotNull() & F.col("CustomerID").isNotNull() & (F.col("Quantity") < 0))
-    moves = bought.unionByName(returned.select(*COLUMNS)).where(coded).withColumn("day", F.to_date("InvoiceDate"))
+    returned = P.is_cancellation("InvoiceNo") & F.col("InvoiceDate").isNotNull() & F.col("CustomerID").isNotNull() & (F.col("Quantity") < 0)
+    returned &= F.coalesce(F.col("StockCode") != "", F.lit(False))
+    given_back = lines.where(returned).select(*PRODUCT).distinct()
+    lines = lines.where(C.valid_condition() | returned).select(*COLUMNS)
+    untouched = lines.join(given_back, PRODUCT, "left_anti")
+    moves = materialize(lines.join(given_back, PRODUCT, "left_semi")).withColumn("day", F.to_date("InvoiceDate"))
 
     order = ["InvoiceDate", F.col("Quantity") < 0, "InvoiceNo", "UnitPrice", "Quantity"]
     so_far = Window.partitionBy(*DAY).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
@@ -50,6 +54,6 @@ def settle_returns(typed: DataFrame) -> DataFrame:
     taken = F.least("Quantity", F.col("level") - F.least("low_today", "low_later"))
     settled = moves.where("Quantity > 0").select(*COLUMNS, taken.cast(P.MONEY).alias("returned"))
 
-    uncoded = bought.where(~coded).withColumn("returned", F.lit(0).cast(P.MONEY))
+    untouched = untouched.select(*COLUMNS, F.lit(0).cast(P.MONEY).alias("returned"))
     kept = (F.col("Quantity") - F.col("returned")).cast(P.MONEY)
-    return settled.unionByName(uncoded).withColumn("NetTotal", (kept * F.col("UnitPrice")).cast(P.LINE_TOTAL))
+    return settled.unionByName(untouched).withColumn("NetTotal", (kept * F.col("UnitPrice")).cast(P.LINE_TOTAL))

@@ -10,10 +10,12 @@ from itertools import combinations
 from math import sqrt
 
 import pytest
+from pyspark.sql import functions as F
 
 from retailseg.operators import baskets as B
 from retailseg.operators import cleaning as C
 from retailseg.operators import products as PR
+from retailseg.operators import returns as RT
 from retailseg.operators.returns import settle_returns
 
 
@@ -48,6 +50,17 @@ def test_returns_take_from_the_latest_purchases(spark):
     assert typed.where(C.valid_condition()).count() == len(found)
 
 
+def test_only_products_given_back_are_piled_up(spark, monkeypatch):
+    piled = []
+    monkeypatch.setattr(RT, "materialize", lambda df: piled.extend(df.collect()) or df)
+    day = datetime(2023, 1, 1)
+    lines = [("1", "A", 5, day, 1, 1), ("2", "B", 5, day, 1, 1), ("3", "A", 5, day, 1, 2), ("C4", "A", -2, day + timedelta(1), 1, 1), ("C5", "", -2, day, 1, 1)]
+    schema = "InvoiceNo string, StockCode string, Quantity int, InvoiceDate timestamp_ntz, UnitPrice int, CustomerID long"
+    typed = spark.createDataFrame(lines, schema).withColumns({c: F.col(c).cast("decimal(18,4)") for c in ("Quantity", "UnitPrice")})
+    assert {(r.InvoiceNo, int(r.returned)) for r in settle_returns(typed).collect()} == {("1", 2), ("2", 0), ("3", 0)}
+    assert {r.InvoiceNo for r in piled} == {"1", "C4"}
+
+
 def test_product_names(spark):
     lines = [("a1", "Tea  pot"), (" A1", "TEA POT "), ("A1", "Cup"), ("b", "Café"), ("B", "CAFÉ"), ("B", "bar"), ("B", "Bar")]
     lines += [("c", None), ("c", " \t"), ("", "x"), (None, "x"), ("d", None), ("d", None), ("d", "z z")]
