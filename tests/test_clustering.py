@@ -114,3 +114,12 @@ def test_silhouette_of_many_points_equals_that_of_all_pairs(spark, monkeypatch):
     assert SL.silhouette_many(assigned, ["cluster"]) == pytest.approx([exact], abs=1e-7)
     est = SL.silhouette_sampled(assigned, sample_size=700).first()
     assert est["sampled"] is True and abs(est["silhouette"] - exact) < 0.05
+
+
+def test_leaf_cubes_are_small_where_most_points_lie(spark, monkeypatch):
+    monkeypatch.setattr(distance_sums, "LEAF_POINTS", 100)
+    x = np.random.default_rng(3).uniform(0, 0.05, (2000, 3))
+    x[0] = 0.99
+    depth = distance_sums._leaf_depth(spark.createDataFrame(x.tolist(), "x double, y double, z double"))
+    _, sizes = np.unique((x * 2**depth).astype(int), axis=0, return_counts=True)
+    assert depth > 4 and (sizes**2).sum() / len(x) <= 100
